@@ -199,14 +199,16 @@ def bloom_probe(
     key: str,
     bloom: DataFrame,
     broadcast_limit_bytes: int = DEFAULT_PROBE_BROADCAST_LIMIT_BYTES,
+    shape: tuple[int, int, str] | None = None,
 ) -> DataFrame:
     """Rows of ``df`` whose ``key`` may be in the filter; a member's rows are never dropped.
 
     All rows of one key are kept or dropped together.  A filter whose dense word array
     fits in ``broadcast_limit_bytes`` is copied to every task and tested row by row
     before any shuffle; a larger one is probed with the distinct keys through a join.
+    ``shape`` (from :func:`bloom_shape`) saves a look at the filter when already known.
     """
-    num_bits, num_hashes, hash = bloom_shape(bloom)
+    num_bits, num_hashes, hash = shape or bloom_shape(bloom)
     if ((num_bits + 63) // 64) * 8 <= broadcast_limit_bytes:
         filt = F.broadcast(dense_filter(bloom, num_bits).withColumnRenamed("words", "_bloom_words"))
         cond = _all_bits_set(bit_positions(F.col(key), num_bits, num_hashes, hash), F.col("_bloom_words"))

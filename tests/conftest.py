@@ -60,7 +60,9 @@ def duck(scale: str = "sf0.01") -> duckdb.DuckDBPyConnection:
 def _norm(value):
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
-    if isinstance(value, list):
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
+    if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     return value
 
