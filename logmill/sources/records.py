@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmill.functions.text import has_tokens, is_int32_text, leading_tokens, token
+from logmill.functions.text import has_three_tokens, leading_tokens, second_token_int32, token
 
 USER_COLUMNS = ["name", "age", "state"]
 ACTIVITY_COLUMNS = ["name", "event", "ip_address"]
@@ -26,26 +26,29 @@ REASON_TOO_FEW_FIELDS = "too few fields"
 REASON_BAD_AGE = "bad age"
 
 
-def _user_reason(parts: Column) -> Column:
+def _user_reason(line: Column) -> Column:
     return (
-        F.when(~has_tokens(parts, 3), F.lit(REASON_TOO_FEW_FIELDS))
-        .when(~is_int32_text(token(parts, 1)), F.lit(REASON_BAD_AGE))
+        F.when(~has_three_tokens(line), F.lit(REASON_TOO_FEW_FIELDS))
+        .when(second_token_int32(line).isNull(), F.lit(REASON_BAD_AGE))
         .otherwise(F.lit(None).cast("string"))
     )
 
 
-def _activity_reason(parts: Column) -> Column:
-    return F.when(~has_tokens(parts, 3), F.lit(REASON_TOO_FEW_FIELDS)).otherwise(F.lit(None).cast("string"))
+def _activity_reason(line: Column) -> Column:
+    return F.when(~has_three_tokens(line), F.lit(REASON_TOO_FEW_FIELDS)).otherwise(F.lit(None).cast("string"))
 
 
 def with_user_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``name, age, state`` and ``reason`` (null when the line is a valid user record)."""
-    parts = leading_tokens(line_col, 3)
+    """Add ``name, age, state`` and ``reason`` (null when the line is a valid user record).
+
+    Validity is decided by anchored tests on the raw line; the tokens are split out
+    once, in a later projection, so a filter on ``reason`` never repeats the split.
+    """
     return (
-        lines.withColumn("_parts", parts)
-        .withColumn("reason", _user_reason(F.col("_parts")))
+        lines.withColumn("reason", _user_reason(F.col(line_col)))
+        .withColumn("_parts", leading_tokens(line_col, 3))
         .withColumn("name", token(F.col("_parts"), 0))
-        .withColumn("age", F.when(F.col("reason").isNull(), token(F.col("_parts"), 1).try_cast("int")))
+        .withColumn("age", token(F.col("_parts"), 1).try_cast("int"))
         .withColumn("state", token(F.col("_parts"), 2))
         .drop("_parts")
     )
@@ -53,10 +56,9 @@ def with_user_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def with_activity_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``name, event, ip_address`` and ``reason`` (null for a valid activity record)."""
-    parts = leading_tokens(line_col, 3)
     return (
-        lines.withColumn("_parts", parts)
-        .withColumn("reason", _activity_reason(F.col("_parts")))
+        lines.withColumn("reason", _activity_reason(F.col(line_col)))
+        .withColumn("_parts", leading_tokens(line_col, 3))
         .withColumn("name", token(F.col("_parts"), 0))
         .withColumn("event", token(F.col("_parts"), 1))
         .withColumn("ip_address", token(F.col("_parts"), 2))
