@@ -10,7 +10,11 @@ registered as the checkpoint directory instead.
 from __future__ import annotations
 
 import contextlib
+import os
+import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -56,3 +60,30 @@ def session_conf(spark: SparkSession, **settings: str) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+_shipped: set[str] = set()
+_ship_lock = threading.Lock()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers (once per application).
+
+    Operators that run Python inside tasks call this, so executors need no separate
+    installation.  The package is zipped on the driver and distributed by Spark.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    with _ship_lock:
+        if app in _shipped:
+            return
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="logmill-pkg-"), "logmill.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _dirs, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+        sc.addPyFile(archive)
+        _shipped.add(app)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logmill.session import ship_package
 from logmill.sources.codecs import DecodeError, codec_for_path, decode_lines
 
 DECODED_SCHEMA = "path STRING, line_no BIGINT, line STRING, error STRING"
@@ -69,6 +70,7 @@ def decode_files_with_errors(files: DataFrame, default_codec: str = "gzip", forc
     The codec comes from the path's extension; paths without a known extension use
     ``default_codec``.  With ``force_codec`` every file is decoded with ``default_codec``.
     """
+    ship_package(files.sparkSession)
     return files.select("path", "content").mapInArrow(_decoder(default_codec, force_codec), DECODED_SCHEMA)
 
 

@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logmill.session import ship_package
 from logmill.sources.codecs import compress
 
 WRITTEN_SCHEMA = "path STRING, lines BIGINT, bytes BIGINT"
@@ -55,5 +56,6 @@ def write_compressed_files(df: DataFrame, out_dir: str, codec: str, line_col: st
     ``out_dir`` is a URI or local path the executors can reach.  Returns one row per file
     (``path, lines, bytes``); the write happens when that result is computed.
     """
+    ship_package(df.sparkSession)
     uri = out_dir if "://" in out_dir else f"file://{out_dir}"
     return df.select(F.col(line_col).cast("string")).mapInArrow(_writer(uri, codec, suffix), WRITTEN_SCHEMA)

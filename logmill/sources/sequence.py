@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logmill.session import ship_package
 from logmill.sources.cellcodec import decode_result, encode_result
 
 CELLS_SCHEMA = (
@@ -34,11 +35,13 @@ def _decode(pair) -> tuple[bytes, list[tuple[bytes, bytes, int, str, bytes]]]:
 
 def write_sequence_file(rows: DataFrame, path: str) -> None:
     """Write ``row_key, cells`` rows as SequenceFile records, one file per partition."""
+    ship_package(rows.sparkSession)
     rows.select("row_key", "cells").rdd.map(_encode).saveAsSequenceFile(path)
 
 
 def read_sequence_file(spark: SparkSession, path: str, min_splits: int | None = None) -> DataFrame:
     """Read records written by :func:`write_sequence_file` back as ``row_key, cells`` rows."""
+    ship_package(spark)
     sc = spark.sparkContext
     pairs = sc.sequenceFile(path, _BYTES_WRITABLE, _BYTES_WRITABLE, minSplits=min_splits)
     return spark.createDataFrame(pairs.map(_decode), CELLS_SCHEMA)
