@@ -27,7 +27,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def prepare_output(spark: SparkSession, root: str, schema: str) -> None:
     """Create ``root`` with an empty batch, so it reads as an empty table before any batch commits."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(batch_folder(root, -1))
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(batch_folder(root, -1))
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
