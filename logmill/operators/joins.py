@@ -112,7 +112,10 @@ def lookup_join(
     keys = _keys(on)
     latest = last_per_key(lookup, keys, order_by).drop(*drop)
     latest = _suffix_clashes(facts, latest, keys)
-    latest, _ = checked_broadcast(latest, broadcast_limit_bytes)
+    # The kept columns of the whole lookup bound the de-duplicated side from above,
+    # and measuring them needs no shuffle.
+    if measured_bytes(lookup.select(*latest.columns)) <= broadcast_limit_bytes:
+        latest = F.broadcast(latest)
     return facts.join(latest, keys, "inner")
 
 
@@ -235,5 +238,10 @@ def semi_join_reduced(
     """
     keys = _keys(on)
     reduced = semi_join(dim, facts, keys)
-    reduced, _ = checked_broadcast(reduced, broadcast_limit_bytes)
+    # ``dim`` bounds the reduced side from above and is measured without touching ``facts``;
+    # only when it is too large is the reduced side itself measured.
+    if measured_bytes(dim) <= broadcast_limit_bytes:
+        reduced = F.broadcast(reduced)
+    else:
+        reduced, _ = checked_broadcast(reduced, broadcast_limit_bytes)
     return reduced.join(facts, keys, "inner")

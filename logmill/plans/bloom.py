@@ -19,7 +19,7 @@ from logmill.operators.bloom import (
     load_bloom,
     save_bloom,
 )
-from logmill.plans.common import output_dirs, write_quarantine
+from logmill.plans.common import output_dirs, store_result, write_quarantine
 from logmill.plans.records import VALID_ACTIVITY_CTE, VALID_USERS_CTE
 from logmill.plans.tables import activity_lines, user_lines
 from logmill.session import run_dir
@@ -129,6 +129,7 @@ def bloom_join_job(
     pairs = bloom_join(users, logs, "name", bloom, predicate=_in_state(MEMBER_STATE), exact=True).select(
         "name", "user_line", "log_line"
     )
+    pairs = store_result(pairs, f"{out.rstrip('/')}_table")
     pairs.select(F.concat(F.col("user_line"), F.lit("\t"), F.col("log_line")).alias("value")).write.mode(
         "errorifexists"
     ).text(out)

@@ -35,3 +35,13 @@ def read_tsv(spark: SparkSession, path: str, columns: Sequence[tuple[str, str]])
     return spark.read.text(path).select(
         *[F.get(parts, i).cast(dtype).alias(name) for i, (name, dtype) in enumerate(columns)]
     )
+
+
+def store_result(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write a job's result once as Parquet and return it read back.
+
+    Text exports of the result and the caller's own reads then scan the stored rows
+    instead of recomputing the joins behind them.
+    """
+    df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.parquet(path)

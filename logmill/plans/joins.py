@@ -22,7 +22,7 @@ from logmill.operators.joins import (
     unique_table_name,
     write_bucketed,
 )
-from logmill.plans.common import output_dirs, read_tsv, write_quarantine
+from logmill.plans.common import output_dirs, read_tsv, store_result, write_quarantine
 from logmill.plans.records import VALID_ACTIVITY_CTE, VALID_USERS_CTE
 from logmill.plans.tables import activity_lines, user_lines
 from logmill.session import run_dir
@@ -138,11 +138,12 @@ def repartition_join_job(
 
     Both inputs are shuffled on the name and joined with a per-task hash table of
     user lines.  Each pair is written as ``user line<TAB>log line``; the output folder
-    must not exist.  Returns ``name, user_line, log_line``.
+    must not exist.  The pairs are also kept as a Parquet table beside it
+    (``<out>_table``), which is what the returned ``name, user_line, log_line`` reads.
     """
     out, quarantine = output_dirs(spark, "repartition_join_job", out_dir, quarantine_dir)
     users, logs, bad_users, bad_logs = _user_log_lines(spark, tables_dir)
-    pairs = _line_pairs(repartition_join(logs, users, "name"))
+    pairs = store_result(_line_pairs(repartition_join(logs, users, "name")), f"{out.rstrip('/')}_table")
     _write_pairs(pairs, out, "errorifexists")
     _quarantine_both(bad_users, bad_logs, quarantine)
     return pairs
@@ -158,7 +159,7 @@ def sorted_repartition_join_job(
     """
     out, quarantine = output_dirs(spark, "sorted_repartition_join_job", out_dir, quarantine_dir)
     users, logs, bad_users, bad_logs = _user_log_lines(spark, tables_dir)
-    pairs = _line_pairs(sort_merge_join(logs, users, "name"))
+    pairs = store_result(_line_pairs(sort_merge_join(logs, users, "name")), f"{out.rstrip('/')}_table", "overwrite")
     _write_pairs(pairs, out, "overwrite")
     _quarantine_both(bad_users, bad_logs, quarantine)
     return pairs
@@ -192,6 +193,7 @@ def composite_join_job(
     user_table = write_bucketed(users, unique_table_name("users_by_key"), f"{staging}/users", "key", n)
     log_table = write_bucketed(logs, unique_table_name("activity_by_key"), f"{staging}/activity", "key", n)
     joined = bucketed_join(spark, log_table, user_table, "key").select("key", "user_value", "log_value")
+    joined = store_result(joined, f"{out.rstrip('/')}_table", "overwrite")
     joined.select(
         F.concat_ws("\t", F.col("key"), F.col("user_value"), F.col("log_value")).alias("value")
     ).write.mode("overwrite").text(out)

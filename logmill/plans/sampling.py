@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logmill.operators.prefix import exclusive_prefix_sum, first_rows_per_group
 from logmill.operators.sampling import sample_per_group, sample_total as sample_total_rows
+from logmill.plans.common import store_result
 from logmill.plans.tables import activity_lines
 from logmill.session import run_dir
 
@@ -69,6 +70,7 @@ def sampler_job(
     eligible = first_rows_per_group(lines, ["file"], "line_no", max_records)
     placed = exclusive_prefix_sum(eligible, ["file"], "line_no", F.octet_length(F.col("line")) + 1, out="offset")
     drawn = sample_per_group(placed, "file", "line_no", k, max_records=None, seed=seed)
+    drawn = store_result(drawn.select("file", "offset", "line"), f"{out.rstrip('/')}_table", "overwrite")
     drawn.select(F.concat(F.col("offset").cast("string"), F.lit("\t"), F.col("line")).alias("value")).write.mode(
         "overwrite"
     ).text(out)
