@@ -15,9 +15,9 @@ and ``h2`` the high 32 bits, position ``i`` is ``(h1 + i*h2) mod num_bits``.
 
 Building is one aggregation: each task ORs its keys' bits into at most
 ``num_bits/64`` words before the shuffle, so the shuffle is tiny whatever the
-number of keys.  Probing copies the filter to every task as one dense array
-when it is no larger than a set limit; a larger filter is probed by joining
-the distinct keys' positions to the word table instead.
+number of keys.  Probing tests each row's bits against the dense word array,
+broadcast as one row, before any shuffle; a filter larger than the broadcast
+limit is probed by joining the distinct keys' positions to the word table.
 """
 
 from __future__ import annotations
@@ -186,12 +186,23 @@ def dense_filter(bloom: DataFrame, num_bits: int) -> DataFrame:
     return filled.groupBy().agg(F.transform(ordered, lambda s: s["bits"]).alias("words"))
 
 
-def _all_bits_set(positions: Column, words: Column) -> Column:
-    def is_set(p: Column) -> Column:
-        word = F.element_at(words, (F.floor(p / 64) + 1).cast("int"))
-        return _bit_at(word, (p % 64).cast("int")) == 1
+def _all_bits_set(key: Column, words: Column, num_bits: int, num_hashes: int, hash: str) -> Column:
+    """True when every one of the key's bit positions is set in the dense ``words`` array.
 
-    return F.forall(positions, is_set)
+    The ``num_hashes`` tests are written out one by one (no higher-order functions), so
+    the whole test is compiled into the task's generated code.
+    """
+    h = key_hash(key, hash)
+    h1 = h.bitwiseAND(F.lit(0xFFFFFFFF).cast("long"))
+    h2 = F.shiftrightunsigned(h, 32)
+    m = F.lit(int(num_bits)).cast("long")
+    test = None
+    for i in range(num_hashes):
+        p = F.pmod(h1 + F.lit(i).cast("long") * h2, m)
+        word = F.element_at(words, (F.floor(p / 64) + 1).cast("int"))
+        one = _bit_at(word, (p % 64).cast("int")) == 1
+        test = one if test is None else test & one
+    return test
 
 
 def bloom_probe(
@@ -203,15 +214,18 @@ def bloom_probe(
 ) -> DataFrame:
     """Rows of ``df`` whose ``key`` may be in the filter; a member's rows are never dropped.
 
-    All rows of one key are kept or dropped together.  A filter whose dense word array
-    fits in ``broadcast_limit_bytes`` is copied to every task and tested row by row
-    before any shuffle; a larger one is probed with the distinct keys through a join.
-    ``shape`` (from :func:`bloom_shape`) saves a look at the filter when already known.
+    All rows of one key are kept or dropped together.  The filter's dense size is known
+    from its shape before anything is read.  Up to ``broadcast_limit_bytes`` the word
+    array is broadcast as a single row and every row of ``df`` is tested against it by a
+    semi-join, before any shuffle; the test reads the key once from its column, however
+    the key was derived.  A larger filter is probed by joining the distinct keys'
+    positions to the word table.  ``shape`` (from :func:`bloom_shape`) saves a look at
+    the filter when already known.
     """
     num_bits, num_hashes, hash = shape or bloom_shape(bloom)
     if ((num_bits + 63) // 64) * 8 <= broadcast_limit_bytes:
         filt = F.broadcast(dense_filter(bloom, num_bits).withColumnRenamed("words", "_bloom_words"))
-        cond = _all_bits_set(bit_positions(F.col(key), num_bits, num_hashes, hash), F.col("_bloom_words"))
+        cond = _all_bits_set(F.col(key), F.col("_bloom_words"), num_bits, num_hashes, hash)
         return df.join(filt, F.col(key).isNotNull() & cond, "left_semi")
     return _probe_by_join(df, key, bloom, num_bits, num_hashes, hash)
 
@@ -248,6 +262,7 @@ def bloom_join(
     """
     if exact and predicate is not None:
         left = left.filter(predicate)
-    left_p = bloom_probe(left, on, bloom, broadcast_limit_bytes)
-    right_p = bloom_probe(right, on, bloom, broadcast_limit_bytes)
+    shape = bloom_shape(bloom)
+    left_p = bloom_probe(left, on, bloom, broadcast_limit_bytes, shape)
+    right_p = bloom_probe(right, on, bloom, broadcast_limit_bytes, shape)
     return left_p.join(right_p, on, "inner")

@@ -127,9 +127,11 @@ def test_probe_runs_before_the_shuffle(spark):
     users = users_df(spark).select("name", "state")
     logs = logs_df(spark).select("name", "event")
     bloom = bloom_build(users, "name")
-    out = bloom_join(users, logs, "name", bloom).hint("shuffle_hash")
+    out = bloom_join(users, logs.hint("shuffle_hash"), "name", bloom)
     plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastNestedLoopJoin" in plan
+    below_exchange = plan.split("Exchange", 1)[-1]
+    assert "BroadcastNestedLoopJoin" in below_exchange and "xxhash64" in below_exchange
+    assert "forall" not in plan
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
