@@ -25,6 +25,23 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_WIDTH = 1 << 16
 
 
+def _bucket(order: str, bucket_width: int):
+    # Never null, so joins on it infer no null filter and both branches of a prefix sum
+    # stay identical up to their shared shuffle.
+    return F.coalesce(F.floor(F.col(order) / F.lit(bucket_width)).cast("long"), F.lit(0).cast("long"))
+
+
+def _join_on_group(rows: DataFrame, starts: DataFrame, group: list[str]) -> DataFrame:
+    """Join per-bucket starts back to the rows; group keys match null-safely."""
+    renamed = starts
+    for i, g in enumerate(group):
+        renamed = renamed.withColumnRenamed(g, f"_g{i}")
+    cond = rows["_bucket"] == renamed["_bucket"]
+    for i, g in enumerate(group):
+        cond = cond & rows[g].eqNullSafe(renamed[f"_g{i}"])
+    return rows.join(renamed, cond, "inner").drop(renamed["_bucket"]).drop(*[f"_g{i}" for i in range(len(group))])
+
+
 def exclusive_prefix_sum(
     df: DataFrame,
     group: Sequence[str],
@@ -38,15 +55,14 @@ def exclusive_prefix_sum(
     ``order`` must be an integer column, unique within each group (de-duplicate first).
     """
     group = list(group)
-    bucket = F.floor(F.col(order) / F.lit(bucket_width)).cast("long")
-    rows = df.withColumn("_bucket", bucket).withColumn("_value", value.cast("long"))
+    rows = df.withColumn("_bucket", _bucket(order, bucket_width)).withColumn("_value", value.cast("long"))
     totals = rows.groupBy(*group, "_bucket").agg(F.sum("_value").alias("_total"))
     before_bucket = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(*group, "_bucket", F.coalesce(F.sum("_total").over(before_bucket), F.lit(0)).alias("_start"))
     within = Window.partitionBy(*group, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("_within", F.coalesce(F.sum("_value").over(within), F.lit(0)))
     return (
-        placed.join(starts, [*group, "_bucket"], "inner")
+        _join_on_group(placed, starts, group)
         .withColumn(out, (F.col("_start") + F.col("_within")).cast("long"))
         .drop("_bucket", "_value", "_start", "_within")
     )
@@ -80,8 +96,7 @@ def first_rows_per_group(
     is ranked, so the cost beyond the bucket totals is bounded by ``limit`` per group.
     """
     group = list(group)
-    bucket = F.floor(F.col(order) / F.lit(bucket_width)).cast("long")
-    rows = df.withColumn("_bucket", bucket)
+    rows = df.withColumn("_bucket", _bucket(order, bucket_width))
     totals = rows.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_total"))
     before_bucket = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(
@@ -89,7 +104,7 @@ def first_rows_per_group(
     ).filter(F.col("_start") < limit)
     within = Window.partitionBy(*group, "_bucket").orderBy(order)
     return (
-        rows.join(starts, [*group, "_bucket"], "inner")
+        _join_on_group(rows, starts, group)
         .withColumn("_pos", F.col("_start") + F.row_number().over(within))
         .filter(F.col("_pos") <= limit)
         .drop("_bucket", "_start", "_pos")

@@ -34,17 +34,20 @@ def sample_per_group(
     k: int,
     max_records: int | None = 100000,
     seed: int = 0,
+    copies_identical: bool = False,
 ) -> DataFrame:
     """From each group's first ``max_records`` rows by ``order_by``, draw ``min(k, rows read)``.
 
     ``order_by`` is an integer position (such as a line number).  Rows with the same
-    group and position are one row.  ``max_records=None`` reads every row.  ``k = 0``
-    gives no rows.  The same seed gives the same rows.
+    group and position are one row; when such rows are known to be exact copies
+    (``copies_identical``) they are removed with a plain hash de-duplication.
+    ``max_records=None`` reads every row.  ``k = 0`` gives no rows.  The same seed gives
+    the same rows.
     """
     group_by = _cols(group_by)
     if k <= 0:
         return df.limit(0)
-    rows = df.dropDuplicates([*group_by, order_by])
+    rows = df.distinct() if copies_identical else df.dropDuplicates([*group_by, order_by])
     if max_records is not None:
         rows = first_rows_per_group(rows, group_by, order_by, max_records)
     priority = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in group_by], F.col(order_by))
@@ -59,6 +62,7 @@ def sample_total(
     n: int = 1000,
     max_records: int | None = 100000,
     seed: int = 0,
+    copies_identical: bool = False,
 ) -> DataFrame:
     """About ``n`` rows in total, the budget shared equally among groups whatever their size.
 
@@ -70,4 +74,4 @@ def sample_total(
     if groups == 0:
         return df.limit(0)
     quota = math.ceil(n / groups)
-    return sample_per_group(df, group_by, order_by, quota, max_records, seed)
+    return sample_per_group(df, group_by, order_by, quota, max_records, seed, copies_identical)

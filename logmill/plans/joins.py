@@ -194,6 +194,10 @@ def composite_join_job(
     log_table = write_bucketed(logs, unique_table_name("activity_by_key"), f"{staging}/activity", "key", n)
     joined = bucketed_join(spark, log_table, user_table, "key").select("key", "user_value", "log_value")
     joined = store_result(joined, f"{out.rstrip('/')}_table", "overwrite")
+    # The result is stored; the catalog entries of the staging tables are no longer needed
+    # (dropping an external table leaves its files in place).
+    for table in (user_table, log_table):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
     joined.select(
         F.concat_ws("\t", F.col("key"), F.col("user_value"), F.col("log_value")).alias("value")
     ).write.mode("overwrite").text(out)

@@ -25,9 +25,9 @@ FROM (SELECT DISTINCT file, line_no, line FROM activity_lines)"""
 def line_offsets(lines: DataFrame, group: str = "file", order: str = "line_no", line: str = "line") -> DataFrame:
     """Add ``offset``: the byte position of each line in its file, lines ending in one LF.
 
-    Repeated ``(file, line_no)`` rows count once.
+    Rows repeating a ``(file, line_no)`` are exact copies and count once.
     """
-    distinct = lines.dropDuplicates([group, order])
+    distinct = lines.distinct()
     return exclusive_prefix_sum(distinct, [group], order, F.octet_length(F.col(line)) + 1, out="offset")
 
 
@@ -41,7 +41,9 @@ def sample_per_file(
 ) -> DataFrame:
     """``k`` random lines from each file's first ``max_records`` lines."""
     lines = activity_lines(spark, tables_dir).select("file", "line_no", "line")
-    return sample_per_group(lines, "file", "line_no", k, max_records, seed).select("file", "line_no", "line")
+    return sample_per_group(lines, "file", "line_no", k, max_records, seed, copies_identical=True).select(
+        "file", "line_no", "line"
+    )
 
 
 def sample_total(
@@ -49,7 +51,9 @@ def sample_total(
 ) -> DataFrame:
     """About ``n`` random lines in total, an equal quota ``ceil(n / files)`` from each file."""
     lines = activity_lines(spark, tables_dir).select("file", "line_no", "line")
-    return sample_total_rows(lines, "file", "line_no", n, max_records, seed).select("file", "line_no", "line")
+    return sample_total_rows(lines, "file", "line_no", n, max_records, seed, copies_identical=True).select(
+        "file", "line_no", "line"
+    )
 
 
 def sampler_job(
@@ -66,7 +70,7 @@ def sampler_job(
     ``file, offset, line``.  Offsets are running byte sums over the eligible lines only.
     """
     out = out_dir or f"{run_dir(spark, 'sampler_job')}/output"
-    lines = activity_lines(spark, tables_dir).select("file", "line_no", "line").dropDuplicates(["file", "line_no"])
+    lines = activity_lines(spark, tables_dir).select("file", "line_no", "line").distinct()
     eligible = first_rows_per_group(lines, ["file"], "line_no", max_records)
     placed = exclusive_prefix_sum(eligible, ["file"], "line_no", F.octet_length(F.col("line")) + 1, out="offset")
     drawn = sample_per_group(placed, "file", "line_no", k, max_records=None, seed=seed)
