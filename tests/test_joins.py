@@ -122,3 +122,38 @@ def test_replicated_join_output_is_tab_separated_text(spark, scratch_dir):
     assert all(len(r.value.split("\t")) == 5 for r in lines.collect())
     with pytest.raises(Exception):
         joins.replicated_join_job(spark, tables_dir("sf0.001"), out_dir=out)
+
+
+def test_hot_name_partition_is_split_across_tasks(spark):
+    """The service account's activity is a skewed shuffle partition; adaptive execution splits it."""
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        from logmill.plans.joins import _user_log_lines
+
+        users, logs, _, _ = _user_log_lines(spark, tables_dir("sf0.01"))
+        # A skewed partition is split by groups of map outputs; the small sample table is
+        # one file, so spread it over several map tasks as a large input would be.
+        logs = logs.repartition(16)
+        for join in (repartition_join, sort_merge_join):
+            out = join(logs, users, "name")
+            out.collect()
+            final = out._jdf.queryExecution().executedPlan().toString()
+            assert "skew=true" in final, final
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
