@@ -183,3 +183,16 @@ def ordered_sequence(
     return pieces.groupBy(*group_by).agg(
         F.flatten(F.transform(ordered, lambda c: F.transform(c["_piece"], lambda e: e["_v"]))).alias(out)
     )
+
+
+def ordered_groups(
+    df: DataFrame, group_by: str | Sequence[str], order_by: Sequence[str], value: str, out: str = "values"
+) -> DataFrame:
+    """One row per group with its ``value``s ordered by ``order_by`` (see :func:`ordered_sequence`).
+
+    When the order is the value itself, :func:`ordered_values` moves less data.
+    """
+    order_by = list(order_by)
+    if order_by == [value]:
+        return ordered_values(df, group_by, value, out)
+    return ordered_sequence(df, group_by, order_by, value, out)

@@ -15,7 +15,7 @@ from logmill.operators.joins import distinct_keys, semi_join
 from logmill.operators.union import tagged_union
 from logmill.plans.common import output_dirs, read_tsv, write_quarantine
 from logmill.plans.tables import activity_lines, user_lines
-from logmill.sources.records import parse_activity_lines, parse_user_lines
+from logmill.sources.records import filter_equals_ignore_case, parse_activity_lines, parse_user_lines
 from logmill.sources.text import read_key_value, write_delimited
 
 # ---------------------------------------------------------------------------
@@ -97,7 +97,7 @@ def split_activity_key_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 def users_in_state(spark: SparkSession, tables_dir: str, state: str = "CA") -> DataFrame:
     """Valid users whose state equals ``state`` ignoring letter case (no trimming)."""
     users = parse_user_lines(user_lines(spark, tables_dir), keep=["name", "age", "state"])[0]
-    return users.filter(F.lower(F.col("state")) == F.lower(F.lit(state)))
+    return filter_equals_ignore_case(users, "state", state)
 
 
 def tagged_union_users_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ Further tokens are ignored.  Nothing is trimmed or case-folded.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.functions.text import has_three_tokens, leading_tokens, second_token_int32, token
@@ -116,3 +118,33 @@ def user_records(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def activity_records(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Valid activity records only."""
     return parse_activity_lines(lines, keep)[0]
+
+
+def read_users(spark: SparkSession, paths: str | Sequence[str], strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(valid user records ``file, name, age, state``; quarantine) from user text files."""
+    from logmill.sources.text import read_lines
+
+    return parse_user_lines(read_lines(spark, paths), strict=strict)
+
+
+def read_user_logs(
+    spark: SparkSession, paths: str | Sequence[str], strict: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """(valid activity records ``file, name, event, ip_address``; quarantine) from log text files."""
+    from logmill.sources.text import read_lines
+
+    return parse_activity_lines(read_lines(spark, paths), strict=strict)
+
+
+def key_lines(lines: DataFrame, field: int = 0, line_col: str = "line", key_col: str = "key") -> DataFrame:
+    """Add ``key``, whitespace token ``field`` (0-based) of each line; the line stays verbatim.
+
+    Lines with fewer tokens get an empty key.  Validate first (``parse_*_lines``) when
+    malformed lines must be set aside.
+    """
+    return lines.withColumn(key_col, token(leading_tokens(line_col, field + 1), field))
+
+
+def filter_equals_ignore_case(df: DataFrame, column: str, value: str) -> DataFrame:
+    """Rows whose ``column`` equals ``value`` ignoring letter case (no trimming)."""
+    return df.filter(F.lower(F.col(column)) == F.lower(F.lit(value)))

@@ -40,6 +40,22 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     )
 
 
+def read_lines_with_offsets(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """``offset, line``: each line with the byte offset where it starts in its file.
+
+    This is Hadoop's text input view (lines end at LF, CR or CRLF).  Spark's DataFrame text
+    reader does not report offsets, so the lines come through the Hadoop input format;
+    prefer :func:`read_lines` when offsets are not needed.
+    """
+    pairs = spark.sparkContext.newAPIHadoopFile(
+        ",".join(_as_list(paths)),
+        "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
+        "org.apache.hadoop.io.LongWritable",
+        "org.apache.hadoop.io.Text",
+    )
+    return spark.createDataFrame(pairs, "offset BIGINT, line STRING")
+
+
 def read_key_value(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Split each line at its first tab into ``key`` and ``value``; other columns are kept.
 

@@ -109,3 +109,21 @@ def test_writing_into_an_existing_folder_fails(spark, scratch_dir):
     records.write_user_records_delimited(spark, tables_dir("sf0.001"), out_dir=out)
     with pytest.raises(Exception):
         records.write_user_records_delimited(spark, tables_dir("sf0.001"), out_dir=out)
+
+
+def test_reading_user_and_log_files(spark, scratch_dir):
+    from fixtures import LOGS, USERS
+
+    from logmill.sources.records import filter_equals_ignore_case, key_lines, read_user_logs, read_users
+
+    with open(f"{scratch_dir}/users.txt", "w") as fh:
+        fh.write("\n".join(USERS + ["bad line"]) + "\n")
+    with open(f"{scratch_dir}/logs.txt", "w") as fh:
+        fh.write("\n".join(LOGS) + "\n")
+    users, bad = read_users(spark, f"{scratch_dir}/users.txt")
+    assert users.count() == 6 and bad.count() == 1
+    logs, _ = read_user_logs(spark, f"{scratch_dir}/logs.txt")
+    assert logs.count() == 7
+    assert sorted(r.name for r in filter_equals_ignore_case(users, "state", "CA").collect()) == ["ada", "cy", "dee"]
+    keyed = key_lines(spark.createDataFrame([("ada 007 CA extra",), ("x",)], "line STRING")).collect()
+    assert [(r.key, r.line) for r in keyed] == [("ada", "ada 007 CA extra"), ("x", "x")]

@@ -134,3 +134,12 @@ def test_secondary_sort_activity_keeps_each_name_contiguous(spark):
         for a, b in zip(part_rows, part_rows[1:]):
             if a.name == b.name:
                 assert (a.file, a.line_no) <= (b.file, b.line_no)
+
+
+def test_ordered_groups(spark):
+    from logmill.operators.sorting import ordered_groups
+
+    got = {r.last_name: r.v for r in ordered_groups(people(spark), "last_name", ["first_name"], "first_name", "v").collect()}
+    assert got["Smith"] == ["Al", "Al", "Zoe"]
+    by_id = {r.last_name: r.v for r in ordered_groups(people(spark), "last_name", ["person_id"], "first_name", "v").collect()}
+    assert by_id["Smith"] == ["Zoe", "Al", "Al"]

@@ -36,3 +36,12 @@ def test_first_tab_split(spark):
 def test_tab_join_keeps_fields_in_place_for_nulls(spark):
     df = spark.createDataFrame([("a", None, "c")], "x STRING, y INT, z STRING")
     assert df.select(tab_join("x", "y", "z").alias("v")).first().v == "a\t\tc"
+
+
+def test_lines_with_byte_offsets(spark, scratch_dir):
+    from logmill.sources.text import read_lines_with_offsets
+
+    with open(f"{scratch_dir}/a.txt", "wb") as fh:
+        fh.write(b"ab\r\ncd\n\nef")
+    got = [tuple(r) for r in read_lines_with_offsets(spark, f"{scratch_dir}/a.txt").orderBy("offset").collect()]
+    assert got == [(0, "ab"), (4, "cd"), (7, ""), (8, "ef")]
