@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logmill.session import checkpoint_root
+
 
 def _cols(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
@@ -120,11 +122,16 @@ def global_rank(df: DataFrame, order_by: Sequence[str], out: str = "rank") -> Da
     """Add ``out``: each row's 1-based position in the ascending order ``order_by``.
 
     The order must be total (include a unique column).  Rows are range-partitioned and
-    sorted; each partition's starting rank is the count of rows in earlier partitions,
-    a table of one row per partition that is copied to every task.
+    sorted once, and the sorted rows are checkpointed to the session's checkpoint folder;
+    each partition's starting rank is the count of rows in earlier partitions, a table of
+    one row per partition that is copied to every task.
     """
-    ordered = df.orderBy(*order_by).withColumn("_part", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    checkpoint_root(df.sparkSession)
+    ordered = (
+        df.orderBy(*order_by)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+        .checkpoint(eager=True)
     )
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
