@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import bisect
+
 import pytest
 from conftest import assert_same_rows, tables_dir
 from fixtures import PEOPLE
@@ -143,3 +145,24 @@ def test_ordered_groups(spark):
     assert got["Smith"] == ["Al", "Al", "Zoe"]
     by_id = {r.last_name: r.v for r in ordered_groups(people(spark), "last_name", ["person_id"], "first_name", "v").collect()}
     assert by_id["Smith"] == ["Zoe", "Al", "Al"]
+
+
+@pytest.mark.parametrize("n,seed", [(2, 0), (4, 1), (8, 2)])
+def test_activity_key_boundaries_cut_even_ranges(spark, n, seed):
+    d = tables_dir("sf0.01")
+    keys = [r.key for r in spark.read.parquet(f"{d}/activity_lines.parquet").select(
+        F.split("line", "\t", 2).getItem(0).alias("key")).collect()]
+    encoded = sorted(k.encode("utf-8") for k in keys)
+    total = len(encoded)
+    bounds = sorting.range_boundaries_activity_keys(spark, d, num_partitions=n, seed=seed).orderBy("boundary_id").collect()
+    assert 1 <= len(bounds) <= n - 1
+    assert [b.boundary_id for b in bounds] == list(range(1, len(bounds) + 1))
+
+    for i, b in enumerate(bounds, 1):
+        key = b.key.encode("utf-8")
+        below = bisect.bisect_left(encoded, key) / total
+        upto = bisect.bisect_right(encoded, key) / total
+        assert key in set(encoded)
+        low, high = min(i / n, upto), max(i / n, upto)
+        distance = max(low - below, below - high, 0.0)
+        assert distance <= 0.03, (i, below, upto)
