@@ -8,7 +8,7 @@ from logmill.functions.text import JVM_NON_WS, first_tab_split, leading_tokens,
 
 # The stated whitespace set: tab, LF, VT, FF, CR, U+001C-U+001F and the Unicode space
 # separators other than the no-break spaces.
-WHITESPACE = set("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f             　")
+WHITESPACE = set("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2008\u2009\u200a\u205f\u3000")
 
 
 def test_every_bmp_character_is_classified_as_stated(spark):
