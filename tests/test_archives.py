@@ -16,7 +16,7 @@ from logmill.sources.files import write_compressed_files
 from logmill.sources.text import read_compressed, read_lines, write_compressed
 
 # Made-up log lines for the tests, including a blank line and non-ASCII text.
-SAMPLE = "ada\tlogin\t192.0.2.1\r\n\nbo view -\rcy　post　::1\nÖberg x y\n"
+SAMPLE = "ada\tlogin\t192.0.2.1\r\n\nbo view -\rcy\u3000post\u3000::1\nÖberg x y\n"
 
 
 @pytest.mark.parametrize("codec", CODECS)

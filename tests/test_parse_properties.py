@@ -18,7 +18,7 @@ TOKEN_RE = re.compile(f"[^{re.escape(WHITESPACE)}]+")
 # Made-up line pieces for the test: names, signed and padded numbers, full-width digits.
 pieces = st.sampled_from(
     ["ada", "Öberg", "sync_agent", "007", "+45", "-3", "x", "1.5", "NaN", "2147483647", "2147483648",
-     "-2147483648", "１２", "CA", "ca", "#", "192.0.2.1", "", "a b"]
+     "-2147483648", "１２", "CA", "ca", "#", "192.0.2.1", "", "a\u00a0b"]
 )
 separators = st.text(alphabet=WHITESPACE + LOOKALIKES, min_size=0, max_size=3)
 lines = st.lists(st.tuples(separators, pieces), min_size=0, max_size=6).map(

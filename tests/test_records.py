@@ -29,7 +29,7 @@ def test_user_lines_parse_and_quarantine(spark):
         "ada -2147483648 CA",
         "ada NaN CA",
         "ada １２ CA",
-        "　ada　31　Ca",
+        "\u3000ada\u300031\u3000Ca",
         "a\u00a0da 31 CA",
     ]
     valid, bad = parse_user_lines(lines_df(spark, lines))

@@ -20,7 +20,7 @@ def test_every_bmp_character_is_classified_as_stated(spark):
 
 
 def test_leading_tokens_split_at_most_three_times(spark):
-    df = spark.createDataFrame([(" a　b\t\tc d e",), ("a b",)], "line STRING")
+    df = spark.createDataFrame([(" a\u3000b\t\tc d e",), ("a b",)], "line STRING")
     got = [r.p for r in df.select(leading_tokens("line", 3).alias("p")).collect()]
     assert got[0][:3] == ["a", "b", "c"] and got[0][3] == "d e"
     assert got[1] == ["a", "b"]
