@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.functions.text import TOKEN, leading_tokens, token
-from logmill.plans.records import VALID_ACTIVITY_CTE
-from logmill.plans.tables import activity_lines
-from logmill.sources.records import parse_activity_lines
+from logmill.plans.records import VALID_ACTIVITY_CTE, VALID_USERS_CTE
+from logmill.plans.tables import activity_lines, user_lines
+from logmill.sources.records import parse_activity_lines, parse_user_lines
 
 ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 LANDING_DAY = r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})"
@@ -35,6 +35,18 @@ SELECT landing_day, count(*) AS records, count(DISTINCT name) AS names,
 FROM timed GROUP BY landing_day"""
 
 
+# Names whose first and last valid user lines, by (file, line_no), differ in age or state.
+USER_PROFILE_CHANGES_SQL = f"""WITH {VALID_USERS_CTE},
+ends AS (
+  SELECT name, count(*) AS user_lines,
+         arg_min(age, (file, line_no)) AS first_age, arg_min(state, (file, line_no)) AS first_state,
+         arg_max(age, (file, line_no)) AS last_age, arg_max(state, (file, line_no)) AS last_state
+  FROM valid_users GROUP BY name
+)
+SELECT name, user_lines, first_age, first_state, last_age, last_state FROM ends
+WHERE first_age <> last_age OR first_state <> last_state"""
+
+
 def busiest_activity_names(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` names with the most valid activity records (ties by name), with their share.
 
@@ -66,3 +78,30 @@ def activity_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count("event_day").alias("timed"),
         F.count(F.when(F.col("event_day") < F.col("landing_day"), 1)).alias("late"),
     )
+
+
+def user_profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names whose first and last valid user lines (by file, then line number) differ.
+
+    These are the names where the replicated join's "last line wins" rule matters.  One
+    aggregation keeps the first and last profile per name, combined within each task
+    before the shuffle.
+    """
+    users = parse_user_lines(user_lines(spark, tables_dir), keep=["file", "line_no", "name", "age", "state"])[0]
+    position = F.struct("file", "line_no")
+    profile = F.struct("age", "state")
+    ends = users.groupBy("name").agg(
+        F.count(F.lit(1)).alias("user_lines"),
+        F.min_by(profile, position).alias("first"),
+        F.max_by(profile, position).alias("last"),
+    )
+    return ends.filter(
+        (F.col("first.age") != F.col("last.age")) | (F.col("first.state") != F.col("last.state"))
+    ).select(
+        "name",
+        "user_lines",
+        F.col("first.age").alias("first_age"),
+        F.col("first.state").alias("first_state"),
+        F.col("last.age").alias("last_age"),
+        F.col("last.state").alias("last_state"),
+    )

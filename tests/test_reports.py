@@ -19,8 +19,14 @@ def test_reports_match_their_sql(spark, scale):
         sql_rows(reports.BUSIEST_ACTIVITY_NAMES_SQL, scale)
     )
     assert rows_of(reports.activity_by_landing_day(spark, d)) == sql_rows(reports.ACTIVITY_BY_LANDING_DAY_SQL, scale)
+    assert rows_of(reports.user_profile_changes(spark, d)) == sql_rows(reports.USER_PROFILE_CHANGES_SQL, scale)
 
 
 def test_the_service_account_is_the_busiest_name(spark):
     top = reports.busiest_activity_names(spark, tables_dir("sf0.01"), k=1).first()
     assert top.name == "sync_agent" and 0.05 < top.share < 0.2
+
+
+def test_the_service_account_changes_profile(spark):
+    changes = {r.name: r for r in reports.user_profile_changes(spark, tables_dir("sf0.01")).collect()}
+    assert "sync_agent" in changes and changes["sync_agent"].user_lines >= 2
