@@ -47,11 +47,6 @@ def leading_tokens(line: Column | str, n: int) -> Column:
     return F.split(stripped, WHITESPACE_RUN, n + 1)
 
 
-def has_tokens(parts: Column, n: int) -> Column:
-    """True when the split produced at least ``n`` non-empty leading tokens."""
-    return (F.size(parts) >= n) & (F.get(parts, n - 1) != F.lit(""))
-
-
 def token(parts: Column, i: int) -> Column:
     """Token ``i`` (0-based) of a :func:`leading_tokens` array; ``""`` when missing.
 
@@ -85,8 +80,3 @@ def second_token_int32(line: Column | str) -> Column:
     """The second token as an INT when it is an optional sign and ASCII digits in 32-bit range, else null."""
     line = F.col(line) if isinstance(line, str) else line
     return F.regexp_extract(line, SECOND_TOKEN_IF_INTEGER, 1).try_cast("int")
-
-
-def is_int32_text(text: Column) -> Column:
-    """An optional sign then ASCII digits whose value fits a signed 32-bit integer."""
-    return text.rlike("^[+-]?[0-9]+$") & text.try_cast("int").isNotNull()

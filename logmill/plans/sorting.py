@@ -18,7 +18,6 @@ from logmill.operators.sorting import (
     sort_by_boundaries,
     total_sort,
 )
-from logmill.plans.common import output_dirs, write_quarantine
 from logmill.plans.records import VALID_ACTIVITY_CTE
 from logmill.plans.tables import activity_lines, person_names
 from logmill.session import run_dir

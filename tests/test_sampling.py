@@ -8,7 +8,7 @@ from collections import Counter
 from conftest import assert_same_rows, tables_dir
 from pyspark.sql import functions as F
 
-from logmill.operators.prefix import exclusive_prefix_sum, first_rows_per_group
+from logmill.operators.prefix import exclusive_prefix_sum, first_rows_per_group, rank_within_groups
 from logmill.operators.sampling import sample_per_group, sample_total
 from logmill.plans import sampling
 
@@ -69,6 +69,8 @@ def test_prefix_sums_match_a_running_sum_with_gaps(spark):
         want[(g, n)] = running[g]
         running[g] += v
     assert got == want
+    ranks = {(r.g, r.n): r.rank for r in rank_within_groups(df, ["g"], "n", bucket_width=1000).collect()}
+    assert ranks[("b", 49)] == 49 and sorted(v for (g, _n), v in ranks.items() if g == "a") == list(range(1, 3001))
     first = first_rows_per_group(df, ["g"], "n", 100, bucket_width=1000).collect()
     assert sorted(r.n for r in first if r.g == "a") == sorted(n for g, n, _ in rows if g == "a")[:100]
 
