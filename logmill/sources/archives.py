@@ -3,8 +3,10 @@
 Each input row is one file (the ``binaryFile`` source's rows, or an archive
 table with the same columns).  A task decodes its files one at a time with
 :mod:`logmill.sources.codecs` and streams out Arrow batches of lines, so a
-file's lines never travel through the Spark driver.  A file that does not
-decode completely yields no lines and a single quarantine row instead.
+file's lines never travel through the Spark driver and a large file's text is
+never held whole (see :func:`logmill.sources.codecs.iter_decoded_lines`).  A
+file that does not decode completely yields no lines and a single quarantine
+row instead.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmill.session import ship_package
-from logmill.sources.codecs import DecodeError, codec_for_path, decode_lines
+from logmill.sources.codecs import DecodeError, codec_for_path, iter_decoded_lines
 
 DECODED_SCHEMA = "path STRING, line_no BIGINT, line STRING, error STRING"
 
@@ -32,6 +34,18 @@ _ARROW_SCHEMA = pa.schema(
 _BATCH_LINES = 32768
 
 
+def _batch(path: str, start: int, lines: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array([path] * len(lines), pa.string()),
+            pa.array(range(start, start + len(lines)), pa.int64()),
+            pa.array(lines, pa.string()),
+            pa.nulls(len(lines), pa.string()),
+        ],
+        schema=_ARROW_SCHEMA,
+    )
+
+
 def _decoder(default_codec: str, force_codec: bool):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -40,8 +54,15 @@ def _decoder(default_codec: str, force_codec: bool):
             for i, path in enumerate(paths):
                 data = contents[i].as_py() or b""
                 codec = default_codec if force_codec else codec_for_path(path, default_codec)
+                lines: list[str] = []
+                line_no = 1
                 try:
-                    lines = decode_lines(data, codec)
+                    for line in iter_decoded_lines(data, codec):
+                        lines.append(line)
+                        if len(lines) == _BATCH_LINES:
+                            yield _batch(path, line_no, lines)
+                            line_no += len(lines)
+                            lines = []
                 except DecodeError as exc:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([path]), pa.array([None], pa.int64()), pa.array([None], pa.string()),
@@ -49,17 +70,8 @@ def _decoder(default_codec: str, force_codec: bool):
                         schema=_ARROW_SCHEMA,
                     )
                     continue
-                for start in range(0, len(lines), _BATCH_LINES):
-                    part = lines[start : start + _BATCH_LINES]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array([path] * len(part), pa.string()),
-                            pa.array(range(start + 1, start + 1 + len(part)), pa.int64()),
-                            pa.array(part, pa.string()),
-                            pa.nulls(len(part), pa.string()),
-                        ],
-                        schema=_ARROW_SCHEMA,
-                    )
+                if lines:
+                    yield _batch(path, line_no, lines)
 
     return decode
 

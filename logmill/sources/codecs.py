@@ -18,10 +18,12 @@ Codecs:
 from __future__ import annotations
 
 import bz2
+import codecs as _text_codecs
 import gzip
 import re
 import struct
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 
@@ -169,3 +171,135 @@ def compress(data: bytes, codec: str) -> bytes:
     if codec in ("snappy", "lz4"):
         return compress_block_framed(data, codec)
     raise ValueError(f"unknown codec {codec!r}")
+
+
+# ---------------------------------------------------------------------------
+# Incremental decoding with bounded memory
+# ---------------------------------------------------------------------------
+
+_IN_STEP = 1 << 20
+_OUT_STEP = 4 << 20
+# Decoded output up to this size is kept from the first pass; larger files are checked
+# in a first pass that keeps nothing, and their lines come from a second pass.
+IN_MEMORY_LIMIT = 64 << 20
+
+
+def _stream_members(data: bytes, new_decoder, name: str, many: bool) -> Iterator[bytes]:
+    """Decompress a stream (or concatenated members when ``many``), at most a few MB per step."""
+    pos = 0
+    while True:
+        decoder = new_decoder()
+        is_bz2 = isinstance(decoder, bz2.BZ2Decompressor)
+        pending = b""
+        while not decoder.eof:
+            try:
+                if is_bz2:
+                    chunk = b""
+                    if decoder.needs_input:
+                        if pos >= len(data):
+                            raise DecodeError(f"truncated {name} stream")
+                        chunk = data[pos : pos + _IN_STEP]
+                        pos += len(chunk)
+                    out = decoder.decompress(chunk, _OUT_STEP)
+                else:
+                    if not pending:
+                        if pos >= len(data):
+                            raise DecodeError(f"truncated {name} stream")
+                        pending = data[pos : pos + _IN_STEP]
+                        pos += len(pending)
+                    out = decoder.decompress(pending, _OUT_STEP)
+                    pending = decoder.unconsumed_tail
+            except (OSError, EOFError, ValueError, zlib.error) as exc:
+                raise DecodeError(f"{type(exc).__name__}: {exc}") from exc
+            if out:
+                yield out
+        rest = decoder.unused_data + pending + data[pos:]
+        if not many or not rest:
+            return
+        data, pos = rest, 0
+
+
+def decompress_stream(data: bytes, codec: str) -> Iterator[bytes]:
+    """Decompressed pieces of a whole file, each at most a few MB; raises :class:`DecodeError`
+    (possibly after some pieces) unless the file decodes completely."""
+    if codec == "none":
+        for start in range(0, len(data), _OUT_STEP):
+            yield data[start : start + _OUT_STEP]
+        return
+    if not data:
+        raise DecodeError(f"empty {codec} file")
+    if codec == "gzip":
+        yield from _stream_members(data, lambda: zlib.decompressobj(16 + zlib.MAX_WBITS), "gzip", True)
+    elif codec == "bzip2":
+        yield from _stream_members(data, bz2.BZ2Decompressor, "bzip2", True)
+    elif codec == "deflate":
+        yield from _stream_members(data, zlib.decompressobj, "deflate", False)
+    elif codec in ("snappy", "lz4"):
+        yield from _block_framed_stream(data, codec)
+    else:
+        raise DecodeError(f"unknown codec {codec!r}")
+
+
+def _block_framed_stream(data: bytes, codec: str) -> Iterator[bytes]:
+    arrow_codec = pa.Codec("snappy" if codec == "snappy" else "lz4_raw")
+    pos, end = 0, len(data)
+    while pos < end:
+        if pos + 4 > end:
+            raise DecodeError("truncated block header")
+        (block_len,) = struct.unpack_from(">I", data, pos)
+        pos += 4
+        produced = 0
+        while produced < block_len:
+            if pos + 4 > end:
+                raise DecodeError("truncated chunk header")
+            (chunk_len,) = struct.unpack_from(">I", data, pos)
+            pos += 4
+            if pos + chunk_len > end:
+                raise DecodeError("truncated chunk")
+            chunk = data[pos : pos + chunk_len]
+            pos += chunk_len
+            size = _snappy_raw_length(chunk) if codec == "snappy" else block_len - produced
+            try:
+                piece = arrow_codec.decompress(chunk, decompressed_size=size, asbytes=True)
+            except (OSError, ValueError, pa.ArrowException) as exc:
+                raise DecodeError(f"corrupt {codec} chunk: {exc}") from exc
+            produced += len(piece)
+            yield piece
+        if produced != block_len:
+            raise DecodeError("block length mismatch")
+
+
+def _lines_of(pieces: Iterator[bytes]) -> Iterator[str]:
+    """Lines of a stream of UTF-8 pieces (invalid bytes become U+FFFD), split at LF, CRLF, CR."""
+    decoder = _text_codecs.getincrementaldecoder("utf-8")(errors="replace")
+    pending = ""
+    for piece in pieces:
+        pending += decoder.decode(piece)
+        # A CR at the end may be the first half of a CRLF: hold it back with its line.
+        hold_cr = pending.endswith("\r")
+        parts = _LINE_BREAK.split(pending[:-1] if hold_cr else pending)
+        pending = parts.pop() + ("\r" if hold_cr else "")
+        yield from parts
+    pending += decoder.decode(b"", final=True)
+    yield from split_lines(pending)
+
+
+def iter_decoded_lines(data: bytes, codec: str, in_memory_limit: int = IN_MEMORY_LIMIT) -> Iterator[str]:
+    """Lines of a whole file, with memory bounded by ``in_memory_limit`` of decoded bytes.
+
+    Raises :class:`DecodeError` before yielding anything unless the file decodes completely.
+    """
+    kept: list[bytes] = []
+    size = 0
+    for piece in decompress_stream(data, codec):
+        size += len(piece)
+        if size > in_memory_limit:
+            kept = []
+            break
+        kept.append(piece)
+    else:
+        yield from _lines_of(iter(kept))
+        return
+    for _piece in decompress_stream(data, codec):
+        pass
+    yield from _lines_of(decompress_stream(data, codec))

@@ -11,7 +11,16 @@ from conftest import rows_of, tables_dir
 
 from logmill.plans import archives
 from logmill.sources.archives import decode_files
-from logmill.sources.codecs import CODECS, DecodeError, codec_for_path, compress, decode_lines, split_lines
+from logmill.sources.codecs import (
+    CODECS,
+    DecodeError,
+    _lines_of,
+    codec_for_path,
+    compress,
+    decode_lines,
+    iter_decoded_lines,
+    split_lines,
+)
 from logmill.sources.files import write_compressed_files
 from logmill.sources.text import read_compressed, read_lines, write_compressed
 
@@ -120,3 +129,23 @@ def test_codec_jobs(spark):
         by_codec.setdefault(r.codec, Counter())[r.line] += 1
     assert set(by_codec) == {"gzip", "bzip2", "deflate", "lz4", "snappy", "gzip_noext"}
     assert all(c == lines for c in by_codec.values())
+
+
+def test_lines_across_piece_boundaries():
+    import random
+
+    random.seed(3)
+    data = (SAMPLE * 5).encode("utf-8") + b"\xff\r"
+    for _ in range(50):
+        cuts = sorted(random.sample(range(1, len(data)), 40))
+        pieces = [data[a:b] for a, b in zip([0] + cuts, cuts + [len(data)])]
+        assert list(_lines_of(iter(pieces))) == decode_lines(data, "none")
+
+
+@pytest.mark.parametrize("codec", CODECS)
+def test_bounded_memory_decoding_matches(codec):
+    data = compress((SAMPLE * 200).encode("utf-8"), codec)
+    assert list(iter_decoded_lines(data, codec, in_memory_limit=100)) == decode_lines(data, codec)
+    if codec != "none":
+        with pytest.raises(DecodeError):
+            list(iter_decoded_lines(data[: len(data) // 2], codec, in_memory_limit=100))
