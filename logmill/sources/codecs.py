@@ -303,3 +303,48 @@ def iter_decoded_lines(data: bytes, codec: str, in_memory_limit: int = IN_MEMORY
     for _piece in decompress_stream(data, codec):
         pass
     yield from _lines_of(decompress_stream(data, codec))
+
+
+class CompressingWriter:
+    """Write a file in ``codec`` incrementally to a binary stream, in the layout :func:`decompress` reads."""
+
+    def __init__(self, stream, codec: str, block_size: int = 256 * 1024) -> None:
+        if codec not in CODECS:
+            raise ValueError(f"unknown codec {codec!r}")
+        self.stream = stream
+        self.codec = codec
+        self.block_size = block_size
+        self.pending = bytearray()
+        self.written = 0
+        if codec == "gzip":
+            self._z = zlib.compressobj(zlib.Z_DEFAULT_COMPRESSION, zlib.DEFLATED, 16 + zlib.MAX_WBITS)
+        elif codec == "deflate":
+            self._z = zlib.compressobj()
+        elif codec == "bzip2":
+            self._z = bz2.BZ2Compressor()
+        else:
+            self._z = None
+
+    def _emit(self, data: bytes) -> None:
+        if data:
+            self.stream.write(data)
+            self.written += len(data)
+
+    def write(self, data: bytes) -> None:
+        if self.codec == "none":
+            self._emit(data)
+        elif self._z is not None:
+            self._emit(self._z.compress(data))
+        else:
+            self.pending += data
+            while len(self.pending) >= self.block_size:
+                block = bytes(self.pending[: self.block_size])
+                del self.pending[: self.block_size]
+                self._emit(compress_block_framed(block, self.codec, self.block_size))
+
+    def close(self) -> None:
+        if self._z is not None:
+            self._emit(self._z.flush())
+        elif self.codec in ("snappy", "lz4") and self.pending:
+            self._emit(compress_block_framed(bytes(self.pending), self.codec, self.block_size))
+            self.pending = bytearray()

@@ -2,8 +2,9 @@
 
 Spark's text writer always names files after the codec.  Some producers
 deliver compressed files without an extension; this writer reproduces that:
-each task compresses its partition's lines with :mod:`logmill.sources.codecs`
-and writes one file named ``part-<partition>`` plus an optional suffix.  The
+each task compresses its partition's lines as they stream past, with
+:class:`logmill.sources.codecs.CompressingWriter`, into one file named
+``part-<partition>`` plus an optional suffix.  The
 name depends only on the partition number, so a retried task overwrites its
 own earlier attempt instead of adding a second file.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmill.session import ship_package
-from logmill.sources.codecs import compress
+from logmill.sources.codecs import CompressingWriter
 
 WRITTEN_SCHEMA = "path STRING, lines BIGINT, bytes BIGINT"
 
@@ -28,22 +29,26 @@ def _writer(out_dir: str, codec: str, suffix: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = pafs.FileSystem.from_uri(out_dir)
         part = TaskContext.get().partitionId()
-        chunks: list[bytes] = []
+        name = f"part-{part:05d}{suffix}"
+        stream = None
+        writer = None
         n = 0
         for batch in batches:
             lines = ["" if v is None else v for v in batch.column(0).to_pylist()]
+            if not lines:
+                continue
+            if writer is None:
+                filesystem.create_dir(root, recursive=True)
+                stream = filesystem.open_output_stream(f"{root}/{name}")
+                writer = CompressingWriter(stream, codec)
+            writer.write(("\n".join(lines) + "\n").encode("utf-8"))
             n += len(lines)
-            if lines:
-                chunks.append(("\n".join(lines) + "\n").encode("utf-8"))
-        if n == 0:
+        if writer is None:
             return
-        data = compress(b"".join(chunks), codec)
-        filesystem.create_dir(root, recursive=True)
-        name = f"part-{part:05d}{suffix}"
-        with filesystem.open_output_stream(f"{root}/{name}") as stream:
-            stream.write(data)
+        writer.close()
+        stream.close()
         yield pa.RecordBatch.from_pydict(
-            {"path": [f"{out_dir.rstrip('/')}/{name}"], "lines": [n], "bytes": [len(data)]},
+            {"path": [f"{out_dir.rstrip('/')}/{name}"], "lines": [n], "bytes": [writer.written]},
             schema=pa.schema([("path", pa.string()), ("lines", pa.int64()), ("bytes", pa.int64())]),
         )
 

@@ -149,3 +149,19 @@ def test_bounded_memory_decoding_matches(codec):
     if codec != "none":
         with pytest.raises(DecodeError):
             list(iter_decoded_lines(data[: len(data) // 2], codec, in_memory_limit=100))
+
+
+@pytest.mark.parametrize("codec", CODECS)
+def test_incremental_compression_round_trips(codec):
+    import io
+
+    from logmill.sources.codecs import CompressingWriter
+
+    sink = io.BytesIO()
+    writer = CompressingWriter(sink, codec, block_size=1000)
+    text = (SAMPLE * 100).encode("utf-8")
+    for start in range(0, len(text), 777):
+        writer.write(text[start : start + 777])
+    writer.close()
+    assert decode_lines(sink.getvalue(), codec) == split_lines(SAMPLE * 100)
+    assert writer.written == len(sink.getvalue())
