@@ -18,7 +18,9 @@ Null keys never match.  The strategies mirror the classic MapReduce joins:
 Skewed keys: with adaptive execution on (the default), Spark splits an
 oversized shuffle partition of the streamed side into several tasks and
 replicates the matching partition of the other side, so a key holding a third
-of the rows does not land in a single task.
+of the rows does not land in a single task.  :func:`salted_join` does the same
+explicitly, whatever the runtime statistics: it finds the hot keys with one
+partial aggregation and spreads them over a fixed number of salts.
 """
 
 from __future__ import annotations
@@ -139,6 +141,48 @@ def repartition_join(left: DataFrame, right: DataFrame, on: str | Sequence[str])
     return left.join(right.hint("shuffle_hash"), keys, "inner")
 
 
+def hot_keys(df: DataFrame, on: str | Sequence[str], hot_fraction: float) -> DataFrame:
+    """Keys holding at least ``hot_fraction`` of ``df``'s rows.
+
+    One partial aggregation counts rows per key.  At most ``1 / hot_fraction`` keys can
+    qualify, so the result is small by construction and safe to broadcast.
+    """
+    keys = _keys(on)
+    if not 0.0 < hot_fraction <= 1.0:
+        raise ValueError("hot_fraction must lie in (0, 1]")
+    counts = _non_null(df.select(*keys), keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n").alias("t")).first()["t"] or 0
+    threshold = max(1, int(total * hot_fraction))
+    return counts.filter(F.col("_n") >= threshold).select(*keys)
+
+
+def salted_join(
+    large: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str],
+    salt_buckets: int = 16,
+    hot_fraction: float = 0.01,
+) -> DataFrame:
+    """Inner join that spreads each hot key of ``large`` over ``salt_buckets`` tasks.
+
+    Rows of ``large`` whose key is hot get a salt from a hash of the whole row; the rows
+    of ``small`` with a hot key are copied once per salt.  Other keys keep salt 0, so only
+    hot keys' ``small`` rows are replicated.  The result equals ``large.join(small, on)``.
+    """
+    keys = _keys(on)
+    small = _suffix_clashes(large, small, keys)
+    hot = F.broadcast(hot_keys(large, keys, hot_fraction).withColumn("_hot", F.lit(True)))
+    row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
+    salted_large = (
+        large.join(hot, keys, "left")
+        .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)))
+        .drop("_hot")
+    )
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_small = small.join(hot, keys, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    return salted_large.join(salted_small, [*keys, "_salt"], "inner").drop("_salt")
+
+
 def sort_merge_join(streamed: DataFrame, buffered: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Both sides shuffled and sorted on the key; ``streamed`` rows flow past, only the
     ``buffered`` rows of the current key are held (and spill to disk if large)."""

@@ -17,6 +17,7 @@ from logmill.operators.joins import (
     bucketed_join,
     lookup_join,
     repartition_join,
+    salted_join,
     semi_join_reduced,
     sort_merge_join,
     unique_table_name,
@@ -132,7 +133,11 @@ def _write_pairs(pairs: DataFrame, out: str, mode: str) -> None:
 
 
 def repartition_join_job(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, quarantine_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    quarantine_dir: str | None = None,
+    salt_buckets: int | None = None,
 ) -> DataFrame:
     """Pair every valid user line with every valid activity line of the same name.
 
@@ -140,10 +145,17 @@ def repartition_join_job(
     user lines.  Each pair is written as ``user line<TAB>log line``; the output folder
     must not exist.  The pairs are also kept as a Parquet table beside it
     (``<out>_table``), which is what the returned ``name, user_line, log_line`` reads.
+    With ``salt_buckets`` the names holding at least 1% of the activity are spread over
+    that many tasks explicitly (:func:`logmill.operators.joins.salted_join`) instead of
+    relying on adaptive execution to split them.
     """
     out, quarantine = output_dirs(spark, "repartition_join_job", out_dir, quarantine_dir)
     users, logs, bad_users, bad_logs = _user_log_lines(spark, tables_dir)
-    pairs = store_result(_line_pairs(repartition_join(logs, users, "name")), f"{out.rstrip('/')}_table")
+    if salt_buckets:
+        joined = salted_join(logs, users, "name", salt_buckets)
+    else:
+        joined = repartition_join(logs, users, "name")
+    pairs = store_result(_line_pairs(joined), f"{out.rstrip('/')}_table")
     _write_pairs(pairs, out, "errorifexists")
     _quarantine_both(bad_users, bad_logs, quarantine)
     return pairs

@@ -11,7 +11,9 @@ from logmill.operators.joins import (
     bucketed_join,
     checked_broadcast,
     lookup_join,
+    hot_keys,
     repartition_join,
+    salted_join,
     semi_join,
     semi_join_reduced,
     sort_merge_join,
@@ -157,3 +159,23 @@ def test_hot_name_partition_is_split_across_tasks(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_salted_join_equals_the_plain_join(spark):
+    from logmill.plans.joins import _user_log_lines
+
+    users, logs, _, _ = _user_log_lines(spark, tables_dir("odd"))
+    hot = {r.name for r in hot_keys(logs, "name", 0.05).collect()}
+    assert "sync_agent" in hot and len(hot) <= 20
+    salted = salted_join(logs, users, "name", salt_buckets=8, hot_fraction=0.05)
+    assert rows_of(salted.select("name", "user_line", "log_line")) == rows_of(
+        logs.join(users, "name").select("name", "user_line", "log_line")
+    )
+    small = logs_df(spark).select("name", "event")
+    people = users_df(spark).select("name", "age")
+    assert len(salted_join(small, people, "name", 4, 0.2).collect()) == 7
+
+
+def test_salted_repartition_job_matches_sql(spark):
+    d = tables_dir("odd")
+    assert_same_rows(joins.repartition_join_job(spark, d, salt_buckets=8), joins.USER_ACTIVITY_LINE_PAIRS_SQL, "odd")
