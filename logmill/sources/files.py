@@ -5,8 +5,9 @@ deliver compressed files without an extension; this writer reproduces that:
 each task compresses its partition's lines as they stream past, with
 :class:`logmill.sources.codecs.CompressingWriter`, into one file named
 ``part-<partition>`` plus an optional suffix.  The
-name depends only on the partition number, so a retried task overwrites its
-own earlier attempt instead of adding a second file.
+name depends only on the partition number, and each attempt writes a private
+file that is then moved onto that name, so a retried or speculative task
+replaces its earlier attempt instead of adding a second file.
 """
 
 from __future__ import annotations
@@ -28,8 +29,12 @@ WRITTEN_SCHEMA = "path STRING, lines BIGINT, bytes BIGINT"
 def _writer(out_dir: str, codec: str, suffix: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = pafs.FileSystem.from_uri(out_dir)
-        part = TaskContext.get().partitionId()
+        context = TaskContext.get()
+        part = context.partitionId()
         name = f"part-{part:05d}{suffix}"
+        # Each attempt writes its own file and then moves it onto the final name, so two
+        # attempts of one task (a retry, or a speculative copy) never write one file at once.
+        attempt_name = f"_attempt-{part:05d}-{context.attemptNumber()}-{context.taskAttemptId()}"
         stream = None
         writer = None
         n = 0
@@ -39,7 +44,7 @@ def _writer(out_dir: str, codec: str, suffix: str):
                 continue
             if writer is None:
                 filesystem.create_dir(root, recursive=True)
-                stream = filesystem.open_output_stream(f"{root}/{name}")
+                stream = filesystem.open_output_stream(f"{root}/{attempt_name}")
                 writer = CompressingWriter(stream, codec)
             writer.write(("\n".join(lines) + "\n").encode("utf-8"))
             n += len(lines)
@@ -47,6 +52,7 @@ def _writer(out_dir: str, codec: str, suffix: str):
             return
         writer.close()
         stream.close()
+        filesystem.move(f"{root}/{attempt_name}", f"{root}/{name}")
         yield pa.RecordBatch.from_pydict(
             {"path": [f"{out_dir.rstrip('/')}/{name}"], "lines": [n], "bytes": [writer.written]},
             schema=pa.schema([("path", pa.string()), ("lines", pa.int64()), ("bytes", pa.int64())]),

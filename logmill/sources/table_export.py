@@ -326,12 +326,14 @@ def read_table_export(spark: SparkSession, path: str, split_bytes: int = DEFAULT
 def _export_writer(out_uri: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = _filesystem(out_uri)
-        part = TaskContext.get().partitionId()
+        context = TaskContext.get()
+        part = context.partitionId()
         name = f"part-m-{part:05d}"
+        attempt_name = f"_attempt-{part:05d}-{context.attemptNumber()}-{context.taskAttemptId()}"
         sync = hashlib.md5(f"{out_uri}/{name}".encode()).digest()
         records = 0
         filesystem.create_dir(root, recursive=True)
-        with filesystem.open_output_stream(f"{root}/{name}") as out:
+        with filesystem.open_output_stream(f"{root}/{attempt_name}") as out:
             header = encode_header(sync)
             out.write(header)
             written = len(header)
@@ -349,6 +351,8 @@ def _export_writer(out_uri: str):
                     out.write(record)
                     written += len(record)
                     records += 1
+        # Each attempt writes a private file and then moves it onto the final name.
+        filesystem.move(f"{root}/{attempt_name}", f"{root}/{name}")
         yield pa.RecordBatch.from_pydict({"path": [f"{root}/{name}"], "records": [records]})
 
     return write
