@@ -72,12 +72,19 @@ def activity_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     day = F.regexp_extract("file", LANDING_DAY, 1)
     event_day = F.when(fourth.rlike(ISO_TIME), F.substring(fourth, 1, 10))
     rows = valid.select(day.alias("landing_day"), "name", event_day.alias("event_day"))
-    return rows.groupBy("landing_day").agg(
+    # Count per (day, name) first, then per day: distinct names come out of the grouping
+    # itself, with no row expansion, and both steps combine within tasks before shuffling.
+    per_name = rows.groupBy("landing_day", "name").agg(
         F.count(F.lit(1)).alias("records"),
-        F.countDistinct("name").alias("names"),
         F.count("event_day").alias("timed"),
         F.count(F.when(F.col("event_day") < F.col("landing_day"), 1)).alias("late"),
     )
+    return per_name.groupBy("landing_day").agg(
+        F.sum("records").alias("records"),
+        F.count(F.lit(1)).alias("names"),
+        F.sum("timed").alias("timed"),
+        F.sum("late").alias("late"),
+    )
 
 
 def user_profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
