@@ -66,9 +66,10 @@ def stream_replicated_join(
 ) -> DataFrame:
     """Enrich arriving activity lines with the last user profile of their name.
 
-    The profiles (last valid user record per name) are computed once and stored; each
-    micro-batch joins against them, copying them to every task when they measure small.
-    Invalid lines go to ``quarantine``.  Returns the enriched records written so far.
+    The profiles (last valid user record per name) are computed once per run and stored;
+    each micro-batch joins against them, copying them to every task when they measure
+    small.  A restart recomputes them from the user table as it is then.  Invalid lines go
+    to ``quarantine``.  Returns the enriched records written so far.
     """
     base = out_dir or run_dir(spark, "stream_replicated_join")
     users = parse_user_lines(user_lines(spark, tables_dir), keep=["file", "line_no", "name", "age", "state"])[0]
