@@ -138,6 +138,7 @@ def total_sort_job(
     range_boundaries(kv, "key", num_partitions, fraction, max_samples, seed, draw_cols=["file", "line_no"]).coalesce(
         1
     ).write.mode("overwrite").parquet(bounds_path)
+    # At most num_partitions - 1 keys: the range test is written out from them.
     boundaries = [r["key"] for r in spark.read.parquet(bounds_path).orderBy("boundary_id").collect()]
     ranged = sort_by_boundaries(kv.select("key", "value"), "key", boundaries)
     ranged.select("part", F.concat(F.col("key"), F.lit("\t"), F.col("value")).alias("value")).write.partitionBy(

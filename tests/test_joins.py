@@ -179,3 +179,13 @@ def test_salted_join_equals_the_plain_join(spark):
 def test_salted_repartition_job_matches_sql(spark):
     d = tables_dir("odd")
     assert_same_rows(joins.repartition_join_job(spark, d, salt_buckets=8), joins.USER_ACTIVITY_LINE_PAIRS_SQL, "odd")
+
+
+def test_lookup_join_without_broadcast_gives_the_same_rows(spark):
+    users = users_df(spark)
+    logs = logs_df(spark).select("name", "event", "ip_address")
+    small = lookup_join(logs, users, "name", order_by=["file", "line_no"], drop=["file", "line_no"])
+    shuffled = lookup_join(
+        logs, users, "name", order_by=["file", "line_no"], broadcast_limit_bytes=1, drop=["file", "line_no"]
+    )
+    assert rows_of(small) == rows_of(shuffled)
