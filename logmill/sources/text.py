@@ -56,6 +56,23 @@ def read_lines_with_offsets(spark: SparkSession, paths: str | Sequence[str]) ->
     return spark.createDataFrame(pairs, "offset BIGINT, line STRING")
 
 
+def with_input_split(df: DataFrame) -> DataFrame:
+    """Add ``split_path``, ``split_start`` and ``row_index`` from the file scan's metadata.
+
+    ``df`` must come straight from a file reader.  A split is a byte range of a file as
+    Spark reads it, so grouping by ``(split_path, split_start)`` samples per split, as the
+    classic per-split samplers do; ``row_index`` (Parquet) orders rows within a file.  Splits
+    depend on the reader's settings, so give an explicit group for repeatable samples.
+    """
+    meta = F.col("_metadata")
+    return df.select(
+        "*",
+        meta["file_path"].alias("split_path"),
+        meta["file_block_start"].alias("split_start"),
+        meta["row_index"].alias("row_index"),
+    )
+
+
 def read_key_value(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Split each line at its first tab into ``key`` and ``value``; other columns are kept.
 

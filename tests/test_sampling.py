@@ -91,3 +91,15 @@ def test_sampling_jobs(spark):
     offsets = {(r.file, r.offset): r.line for r in sampling.activity_line_offsets(spark, d).collect()}
     assert len(drawn) == 10 * files
     assert all(offsets[(r.file, r.offset)] == r.line for r in drawn)
+
+
+def test_samples_per_input_split(spark):
+    from logmill.sources.text import with_input_split
+
+    df = with_input_split(spark.read.parquet(f"{tables_dir('sf0.01')}/activity_lines.parquet"))
+    per_split = df.groupBy("split_path", "split_start").count().collect()
+    drawn = Counter(
+        (r.split_path, r.split_start)
+        for r in sample_per_group(df, ["split_path", "split_start"], "row_index", 10, max_records=None).collect()
+    )
+    assert drawn == Counter({(r.split_path, r.split_start): min(10, r["count"]) for r in per_split})
