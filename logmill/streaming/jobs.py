@@ -200,8 +200,9 @@ def merge_page_exports(
     The merged table is the state of a streaming aggregation keyed by
     ``(row_key, family, qualifier, ts, cell_type)`` that keeps the greatest value;
     the state is checkpointed, so re-delivered records and restarts change nothing.
-    Each micro-batch appends the coordinates it changed; the returned table reads the
-    latest value of every coordinate.
+    Each micro-batch appends the coordinates it changed; after the run the target table
+    (``<out_dir>/target``) is rewritten with the latest value of every coordinate and
+    returned.
     """
     base = out_dir or run_dir(spark, "merge_page_exports")
     if source is None:
@@ -215,4 +216,9 @@ def merge_page_exports(
 
     with session_conf(spark, **STATE_STORE):
         run_available(merged, handle, f"{base}/checkpoint", output_mode="update")
-    return merge_cells(read_batches(spark, f"{base}/changes", CELLS_SCHEMA))
+    # The target table: the latest value of every coordinate, rewritten after each run from
+    # the committed changes (which only ever raise a coordinate's value).
+    merge_cells(read_batches(spark, f"{base}/changes", CELLS_SCHEMA)).write.mode("overwrite").parquet(
+        f"{base}/target"
+    )
+    return spark.read.schema(CELLS_SCHEMA).parquet(f"{base}/target")
