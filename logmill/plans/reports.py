@@ -47,6 +47,19 @@ SELECT name, user_lines, first_age, first_state, last_age, last_state FROM ends
 WHERE first_age <> last_age OR first_state <> last_state"""
 
 
+# Activity records whose event time is before the day their file landed, with the lag in days.
+LATE_ACTIVITY_LINES_SQL = f"""WITH timed AS (
+  SELECT file, line_no, t[1] AS name, t[2] AS event,
+         CAST(regexp_extract(file, '{LANDING_DAY}', 1) AS DATE) AS landing_day,
+         CASE WHEN len(t) >= 4 AND regexp_matches(t[4], '{ISO_TIME}') THEN t[4] END AS event_time
+  FROM (SELECT file, line_no, regexp_extract_all(line, '{TOKEN}') AS t FROM activity_lines)
+  WHERE len(t) >= 3
+)
+SELECT file, line_no, name, event, event_time, landing_day,
+       date_diff('day', CAST(substr(event_time, 1, 10) AS DATE), landing_day)::INTEGER AS lag_days
+FROM timed WHERE CAST(substr(event_time, 1, 10) AS DATE) < landing_day"""
+
+
 def busiest_activity_names(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` names with the most valid activity records (ties by name), with their share.
 
@@ -112,3 +125,30 @@ def user_profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("last.age").alias("last_age"),
         F.col("last.state").alias("last_state"),
     )
+
+
+def late_activity_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid activity records whose event time is before the day their file landed.
+
+    Columns: ``file, line_no, name, event, event_time`` (the ISO token as written),
+    ``landing_day`` (from the file path) and ``lag_days``.  A plain filter on the parsed
+    lines: no shuffle.
+    """
+    lines = activity_lines(spark, tables_dir)
+    valid = parse_activity_lines(lines, keep=["file", "line_no", "line", "name", "event"])[0]
+    fourth = token(leading_tokens("line", 4), 3)
+    landing = F.to_date(F.regexp_extract("file", LANDING_DAY, 1))
+    event_time = F.when(fourth.rlike(ISO_TIME), fourth)
+    rows = valid.select(
+        "file", "line_no", "name", "event", event_time.alias("event_time"), landing.alias("landing_day")
+    )
+    event_day = F.to_date(F.substring("event_time", 1, 10))
+    return rows.filter(event_day < F.col("landing_day")).select(
+        "file",
+        "line_no",
+        "name",
+        "event",
+        "event_time",
+        "landing_day",
+        F.datediff(F.col("landing_day"), event_day).cast("int").alias("lag_days"),
+    )

@@ -30,6 +30,7 @@ JVM_QUERIES = [
     reports.busiest_activity_names,
     reports.activity_by_landing_day,
     reports.user_profile_changes,
+    reports.late_activity_lines,
 ]
 
 

@@ -20,6 +20,9 @@ def test_reports_match_their_sql(spark, scale):
     )
     assert rows_of(reports.activity_by_landing_day(spark, d)) == sql_rows(reports.ACTIVITY_BY_LANDING_DAY_SQL, scale)
     assert rows_of(reports.user_profile_changes(spark, d)) == sql_rows(reports.USER_PROFILE_CHANGES_SQL, scale)
+    late = reports.late_activity_lines(spark, d)
+    assert rows_of(late) == sql_rows(reports.LATE_ACTIVITY_LINES_SQL, scale)
+    assert all(1 <= r.lag_days <= 10 for r in late.collect())
 
 
 def test_the_service_account_is_the_busiest_name(spark):
