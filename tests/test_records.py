@@ -127,3 +127,20 @@ def test_reading_user_and_log_files(spark, scratch_dir):
     assert sorted(r.name for r in filter_equals_ignore_case(users, "state", "CA").collect()) == ["ada", "cy", "dee"]
     keyed = key_lines(spark.createDataFrame([("ada 007 CA extra",), ("x",)], "line STRING")).collect()
     assert [(r.key, r.line) for r in keyed] == [("ada", "ada 007 CA extra"), ("x", "x")]
+
+
+def test_strict_loading_fails_on_the_landed_dirt(spark, scratch_dir):
+    with pytest.raises(Exception, match="invalid user line"):
+        records.load_user_records(spark, tables_dir("odd"), quarantine_dir=f"{scratch_dir}/q", strict=True).count()
+
+
+def test_quarantine_holds_exactly_the_invalid_lines(spark, scratch_dir):
+    from conftest import sql_rows
+
+    d = tables_dir("odd")
+    records.load_activity_records(spark, d, quarantine_dir=f"{scratch_dir}/qa")
+    bad = spark.read.parquet(f"{scratch_dir}/qa")
+    assert set(bad.columns) >= {"file", "line_no", "line", "reason"}
+    total = spark.read.parquet(f"{d}/activity_lines.parquet").count()
+    valid = sum(sql_rows(records.VALID_ACTIVITY_RECORDS_SQL, "odd").values())
+    assert bad.count() == total - valid
