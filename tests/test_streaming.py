@@ -89,3 +89,13 @@ def test_merge_page_exports_is_unchanged_by_redelivery(spark, scratch_dir):
     second = jobs.merge_page_exports(spark, tables_dir("odd"), out_dir=out, source=f"{folder}/watched/*")
     assert rows_of(second) == first
     assert_same_rows(second, exports.MERGED_CELLS_SQL, "odd")
+
+
+def test_stream_quarantine_holds_the_invalid_lines(spark, scratch_dir):
+    from conftest import sql_rows
+
+    out = f"{scratch_dir}/srjq"
+    jobs.stream_replicated_join(spark, tables_dir("odd"), out_dir=out)
+    bad = spark.read.parquet(f"{out}/quarantine")
+    total = spark.read.parquet(f"{tables_dir('odd')}/activity_lines.parquet").count()
+    assert bad.count() == total - sum(sql_rows(records.VALID_ACTIVITY_RECORDS_SQL, "odd").values())
