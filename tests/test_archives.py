@@ -165,3 +165,11 @@ def test_incremental_compression_round_trips(codec):
     writer.close()
     assert decode_lines(sink.getvalue(), codec) == split_lines(SAMPLE * 100)
     assert writer.written == len(sink.getvalue())
+
+
+def test_read_compressed_takes_the_codec_from_the_extension(spark, scratch_dir):
+    df = spark.createDataFrame([(line,) for line in split_lines(SAMPLE * 4)], "line STRING")
+    write_compressed(df, f"{scratch_dir}/bz", "bzip2")
+    back = read_compressed(spark, f"{scratch_dir}/bz")
+    assert back.columns == ["line"]
+    assert Counter(r.line for r in back.collect()) == Counter(r.line for r in df.collect())
