@@ -5,15 +5,17 @@ Every document becomes a set of word shingles and a signature of ``VALUES`` MinH
 at least one of the ``CHUNKS`` chunks, by the pigeonhole principle.  Each chunk therefore
 yields one key per value that may be wrong, made of the chunk's other values, and any two
 documents within the radius share a key.  Two sets with a Jaccard similarity of 0.85 share no
-key with a probability of about five in ten million.
+key with a probability of about six in a million.
 
 Documents that share a key are compared on their full shingle sets.  A large group that shares
-a key is not expanded into pairs: its members are first compared with the smallest id of the
-group, and only those that stay in different components are then compared with each other.
+a key is not expanded into pairs: its members are first compared with one of them, another one for
+each key, and only those that stay in different components are then compared with each other,
+if a longer sketch of their sets allows for the similarity.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,12 +29,14 @@ from logmill.llm.storage import stored
 from logmill.operators.joins import checked_broadcast
 from logmill.session import ship_package
 
-CHUNKS, CHUNK_VALUES = 8, 5
+CHUNKS, CHUNK_VALUES = 8, 6
 VALUES = CHUNKS * CHUNK_VALUES
 #: Signatures that differ in so many values, or fewer, always share a key.
 RADIUS = 2 * CHUNKS - 1
+#: Further MinHash values, of one bit, that tell similar sets from others before they are compared in full.
+SKETCH_BITS = 256
 
-_SEEDS = mix(np.arange(1, VALUES + 1, dtype=np.uint64))[:, None] | np.uint64(1)
+_SEEDS = mix(np.arange(1, VALUES + SKETCH_BITS + 1, dtype=np.uint64))[:, None] | np.uint64(1)
 _BLOCK = 1 << 14
 _DESCRIBED = ["doc_id", "n_shingles", "sum", "mixed_sum", "signature"]
 #: For each key: its chunk's values without the one that may be wrong.
@@ -41,13 +45,13 @@ _KEPT = np.array(
 )
 
 
-def _signature(items: np.ndarray) -> np.ndarray:
-    """The 8-bit MinHash values of a set of hashed shingles."""
-    least = np.full(VALUES, np.iinfo(np.uint64).max)
+def _min_hashes(items: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The MinHash values of a set of hashed shingles, one for each seed."""
+    least = np.full(len(seeds), np.iinfo(np.uint64).max)
     for i in range(0, len(items), _BLOCK):
         part = items[i : i + _BLOCK]
-        least = np.minimum(least, ((part[None, :] ^ _SEEDS) * _SEEDS).min(axis=1))
-    return mix(least).astype(np.uint8)
+        least = np.minimum(least, ((part[None, :] ^ seeds) * seeds).min(axis=1))
+    return mix(least)
 
 
 def _describe(words: int):
@@ -59,7 +63,7 @@ def _describe(words: int):
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([s.sum().view(np.int64) for s in sets], pa.int64()),
                 pa.array([mix(s).sum().view(np.int64) for s in sets], pa.int64()),
-                pa.array([_signature(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                pa.array([_min_hashes(s, _SEEDS[:VALUES]).astype(np.uint8).view(np.int64) for s in sets], pa.list_(pa.int64())),
             ]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=_DESCRIBED)
 
@@ -82,25 +86,25 @@ def _shingle_sets(words: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, bounds = hash_words(batch.column("text"))
-            items = [np.unique(shingles(hashes[a:b], words)).view(np.int64) for a, b in zip(bounds, bounds[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(items, pa.list_(pa.int64()))], names=["id", "items"])
+            items = [np.unique(shingles(hashes[a:b], words)) for a, b in zip(bounds, bounds[1:], strict=False)]
+            columns = [
+                pa.array([len(s) for s in items], pa.int64()),
+                pa.array([np.packbits(_min_hashes(s, _SEEDS[VALUES:]) & np.uint64(1) > 0).view(np.int64) for s in items], pa.list_(pa.int64())),
+                pa.array([s.view(np.int64) for s in items], pa.list_(pa.int64())),
+            ]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["id", "n", "sketch", "items"])
 
     return sets
 
 
-def _values_apart(left: str, right: str):
-    """How many 8-bit values differ between two packed signatures."""
-    apart = F.lit(0)
-    for i in range(VALUES // 8):
-        x = F.get(left, F.lit(i)).bitwiseXOR(F.get(right, F.lit(i)))
-        for shift in (4, 2, 1):  # brings the bits of each byte together in its lowest one
-            x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
-        apart = apart + F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
-    return apart
+def _bits_apart(left: str, right: str):
+    """How many bits differ between two sketches."""
+    return sum(F.bit_count(F.get(left, F.lit(i)).bitwiseXOR(F.get(right, F.lit(i)))) for i in range(SKETCH_BITS // 64))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets reach the similarity."""
+    sets = sets.select("id", "items")
     left = sets.select(F.col("id").alias("a"), F.col("items").alias("x"))
     right = sets.select(F.col("id").alias("b"), F.col("items").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
@@ -137,7 +141,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     members = stored(members, "classes")
     classes = described.filter("n_shingles > 0").join(
         members.filter("doc_id = id").select("doc_id"), "doc_id", "left_semi"
-    ).select(F.col("doc_id").alias("id"), "n_shingles", "signature")
+    ).select(F.col("doc_id").alias("id"), "signature")
 
     groups = connected_components(_links(classes, docs, words, percent))
     component = F.coalesce("component", "id")
@@ -162,28 +166,36 @@ def _described(docs: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
 def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` that join up all classes whose sets reach the similarity."""
     keyed = classes.select("id", "signature").mapInArrow(_emit_keys, "id long, key long")
-    shared = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    sharing = stored(keyed.join(shared.select("key", "first"), "key"), "shared-keys")
+    # Each key picks two other members of a group, those whose bits are closest to its hash and farthest from it.
+    scrambled = F.col("id").bitwiseXOR(F.xxhash64("key"))
+    shared = keyed.groupBy("key").agg(F.min(scrambled).alias("low"), F.max(scrambled).alias("high")).filter("low < high")
+    picked = F.array(*[F.col(c).bitwiseXOR(F.xxhash64("key")) for c in ("low", "high")]).alias("picked")
+    sharing = stored(keyed.join(shared.select("key", picked), "key"), "shared-keys")
 
     candidates, _ = checked_broadcast(stored(sharing.select(F.col("id").alias("doc_id")).distinct(), "candidates"))
     texts = docs.join(candidates, "doc_id", "left_semi")
-    sets = stored(texts.mapInArrow(_shingle_sets(words), "id long, items array<long>"), "shingle-sets")
+    sets = stored(texts.mapInArrow(_shingle_sets(words), "id long, n long, sketch array<long>, items array<long>"), "shingle-sets")
 
-    stars = sharing.filter("first < id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    stars = sharing.select("id", F.explode("picked").alias("picked")).filter("picked <> id").select(F.least("picked", "id").alias("a"), F.greatest("picked", "id").alias("b")).distinct()
     links = stored(_linked(stars, sets, percent), "links")
     found = connected_components(links)
 
     # Documents that share a key and still lie apart are compared across their components.
     placed = sharing.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     apart = placed.groupBy("key").agg(F.min("component").alias("m"), F.max("component").alias("n")).filter("m < n")
-    rest = stored(placed.join(apart.select("key"), "key").join(classes, "id"), "apart")
+    rest = stored(placed.join(apart.select("key"), "key"), "apart")
+    keys = rest.groupBy("id").agg(F.collect_list("key").alias("keys"))  # no more than a signature has
+    rest = stored(rest.join(keys, "id").join(sets.select("id", "n", "sketch"), "id"), "sketches")
+    # Similar sets exceed this number of differing bits about once in a hundred thousand times.
+    unlike = (1 - percent / 100) / 2
+    most_apart = math.ceil(SKETCH_BITS * unlike + 4.3 * math.sqrt(SKETCH_BITS * unlike * (1 - unlike)))
     left, right = (rest.select("key", *[F.col(c).alias(f"{c}_{side}") for c in rest.columns if c != "key"]) for side in "ab")
-    pairs = (
-        left.join(right, "key")
-        .filter("component_a < component_b")
-        .filter(F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
-        .filter(_values_apart("signature_a", "signature_b") <= VALUES // 2)
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-        .distinct()
+    across = (
+        (left["key"] == right["key"])
+        & (F.col("component_a") < F.col("component_b"))
+        & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+        & (_bits_apart("sketch_a", "sketch_b") <= most_apart)
+        & (F.array_min(F.array_intersect("keys_a", "keys_b")) == left["key"])  # each pair once
     )
+    pairs = left.join(right, across).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
     return links.union(_linked(pairs, sets, percent))
