@@ -21,7 +21,7 @@ UNDETERMINED = "und"
 BUCKETS = 1 << 13
 LONGEST_NGRAM = 3
 #: Documents of each language that the model is fitted on, and the longest text among them.
-MOST_LABELLED, LONGEST_LABELLED = 800, 100_000
+MOST_LABELLED, LONGEST_LABELLED = 400, 50_000
 
 _PRIMES = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 #: ASCII other than letters reads as a blank: digits and markup have no language.
@@ -73,23 +73,23 @@ class LanguageModel:
         """Train on four rows of five and fit the temperature on the fifth."""
         if not texts:
             return self
-        x = np.array([self.vector(ngram_counts(t)) for t in texts], np.float32)
         order = np.random.default_rng(seed).permutation(len(texts))
         held, seen = np.split(order, [len(order) // 5])
         z, n = np.zeros_like(self.weights), np.zeros_like(self.weights)
         for _ in range(epochs):
             for i in seen:
-                at = np.flatnonzero(x[i])
-                gradient = self.probabilities(x[i, at] @ self.weights[at])
+                x = self.vector(ngram_counts(texts[i]))  # anew each time, so that no matrix is held
+                at = np.flatnonzero(x)
+                gradient = self.probabilities(x[at] @ self.weights[at])
                 gradient[labels[i]] -= 1
-                step = x[i, at][:, None] * gradient
+                step = x[at][:, None] * gradient
                 grown = n[at] + step**2
                 z[at] += step - (np.sqrt(grown) - np.sqrt(n[at])) / self.alpha * self.weights[at]
                 n[at] = grown
                 shrunk = np.sign(z[at]) * np.maximum(np.abs(z[at]) - self.l1, 0)
                 self.weights[at] = -shrunk / ((self.beta + np.sqrt(grown)) / self.alpha + self.l2)
         if len(held):
-            scores = x[held] @ self.weights
+            scores = np.array([self.vector(ngram_counts(texts[i])) @ self.weights for i in held])
 
             def loss(temperature: float) -> float:
                 self.temperature = temperature

@@ -1,20 +1,21 @@
 """Removal of lines that repeat an earlier line of the corpus, up to one changed word.
 
-A deletion-neighbourhood join finds the repeats.  Two different lines lie within one edit (a word
-inserted, dropped or replaced) exactly if deleting at most one word from each leaves the same
-words.  So every line yields the hash of itself and of each of its variants with one word less, and
-lines meet where these hashes are equal.  A variant's hash follows from the whole line's in constant
-time, because it sums the hashes of neighbouring words.
+A deletion-neighbourhood join finds the repeats.  Two lines lie within one edit (a word inserted,
+dropped or replaced) exactly if, at one place, deleting at most one word from each leaves the same words.
+So every line yields a key for each place, with the word there and without it, and lines meet where keys
+are equal.  A key adds up hashes of the words before its place, counted from the start, and of those after it,
+counted from the end, so running sums give all keys of a line at once.
 
 Most lines have no such partner.  They are set aside first: within one edit, two lines share the
 first or the last half of their words, so only lines that share a half emit variants.  Groups with a
-common hash are reduced to their earliest line, never expanded into pairs.
+common key are reduced to their earliest line, never expanded into pairs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from logmill.llm.storage import stored
 from logmill.operators.joins import checked_broadcast
@@ -41,28 +42,25 @@ def _half_keys(words: Column, n: Column) -> Column:
     return F.array(*keys)
 
 
-def _pair_hash(a: Column, b: Column) -> Column:
-    """Hash of two neighbouring words, below 2^40 so that no sum of them overflows."""
-    return F.shiftrightunsigned(F.xxhash64(a, b), 24)
-
-
 def _variants(words: DataFrame) -> DataFrame:
-    """``(at, place, sum)``: each line as it is, at place -1, and without the word at each place."""
-    edge = F.array(F.lit(""))
-    padded = words.select("at", F.concat(edge, "words", edge).alias("w"))
-    pairs = F.zip_with(F.slice("w", 1, F.size("w") - 1), F.slice("w", 2, F.size("w") - 1), _pair_hash)
-    summed = padded.withColumn("pairs", pairs).withColumn(
-        "total", F.aggregate("pairs", F.lit(0).cast("long"), lambda total, pair: total + pair)
-    )
+    """``(at, place, length, sum)``: every line with and without the word at each place."""
 
-    def without(place: Column) -> Column:
-        gone = F.get("pairs", place) + F.get("pairs", place + 1)
-        joined = _pair_hash(F.get("w", place), F.get("w", place + 2))
-        return F.struct(place.alias("place"), (F.col("total") - gone + joined).alias("sum"))
+    def bounded(*values: Column) -> Column:  # below 2^40, so that no sum of them overflows
+        return F.shiftrightunsigned(F.xxhash64(*values), 24)
 
-    whole = F.array(F.struct(F.lit(-1).alias("place"), F.col("total").alias("sum")))
-    places = F.sequence(F.lit(0), F.size("w") - 3)
-    return summed.select("at", F.inline(F.concat(whole, F.transform(places, without))))
+    n = F.size("words")
+    placed = words.select("at", n.alias("n"), F.posexplode(F.concat("words", F.array(F.lit("")))).alias("place", "word"))
+    line = Window.partitionBy("at").orderBy("place")
+    before = F.sum(bounded(F.col("word"), F.col("place"))).over(line.rowsBetween(Window.unboundedPreceding, -1))
+    from_end = bounded(F.lit(0), F.col("word"), F.col("n") - F.col("place"))
+    after = F.sum(from_end).over(line.rowsBetween(1, Window.unboundedFollowing))
+    rest = F.coalesce(before, F.lit(0)) + F.coalesce(after, F.lit(0))
+    summed = placed.select("at", "n", "place", rest.alias("rest"), from_end.alias("own"))
+    whole = F.struct(F.col("n").alias("length"), (F.col("rest") + F.col("own")).alias("sum"))
+    without = F.struct((F.col("n") - 1).alias("length"), F.col("rest").alias("sum"))
+    # The last place stands for the end of the line: a word may be missing there, but none can go.
+    both = F.when(F.col("place") < F.col("n"), F.array(whole, without)).otherwise(F.array(whole))
+    return summed.select("at", "place", F.inline(both))
 
 
 def _within_one_edit(a: str, b: str) -> Column:
@@ -91,16 +89,10 @@ def _near_repeats(lines: DataFrame, texts: DataFrame, first: DataFrame) -> DataF
     )
 
     variants = _variants(words)
-    # Lines that differ at the same place are all within one edit of each other; a whole line is
-    # within one edit of every line that has it as a variant.
-    by_place = variants.groupBy("sum", "place").agg(F.min("at").alias("earliest"), F.max("at").alias("latest"))
-    by_sum = by_place.groupBy("sum").agg(
-        F.min("earliest").alias("any"), F.max("latest").alias("last"), F.min(F.when(F.col("place") == -1, F.col("earliest"))).alias("whole")
-    ).filter("any < last")
-    partners = by_place.join(by_sum, "sum").select(
-        "sum", "place", F.when(F.col("place") == -1, F.col("any")).otherwise(F.least("earliest", "whole")).alias("partner")
-    )
-    found = variants.join(partners, ["sum", "place"]).filter("partner < at").select("at", "partner").distinct()
+    # All lines with a common key are within one edit of each other, so the earliest speaks for them.
+    key = ["length", "place", "sum"]
+    shared = variants.groupBy(*key).agg(F.min("at").alias("partner"), F.max("at").alias("last")).filter("partner < last")
+    found = variants.join(shared.drop("last"), key).filter("partner < at").select("at", "partner").distinct()
     earlier = words.select(F.col("at").alias("partner"), F.col("words").alias("earlier_words"))
     return (
         found.join(words, "at").join(earlier, "partner").filter(_within_one_edit("words", "earlier_words")).select("h1", "h2").distinct()

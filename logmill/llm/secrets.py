@@ -36,7 +36,7 @@ _DIGIT = re.compile(r"[0-9]")
 _COMPILED = {kind: (re.compile(p, re.ASCII), group, least) for kind, (p, group, least) in PATTERNS.items()}
 
 #: Characters of a class count as one symbol, each as likely as the others.
-_CLASSES = ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+_CLASSES = ("0123456789abcdef", "ghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _SYMBOL = {c: (members[0], math.log(len(members))) for members in _CLASSES for c in members}
 
 

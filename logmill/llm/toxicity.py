@@ -20,7 +20,7 @@ from logmill.llm.hashing import mix
 from logmill.session import ship_package
 
 #: Documents of each label that the model is fitted on, and the longest text among them in bytes.
-MOST_LABELLED, LONGEST_LABELLED = 1500, 50_000
+MOST_LABELLED, LONGEST_LABELLED = 600, 20_000
 #: Beginnings of a word that are features, in bytes; the last is the word up to that length.
 PREFIXES = (4, 5, 6, 7, 8, 12)
 BUCKETS = 1 << 18
@@ -52,7 +52,7 @@ class Words:
                 # A word that is shorter than the beginning has no such feature of its own.
                 features.append(np.where(lengths > i, mix(h + np.uint64(i)) & np.uint64(BUCKETS - 1), np.uint64(BUCKETS)))
         whole = mix(h ^ (lengths.astype(np.uint64) << np.uint64(56))) & np.uint64(BUCKETS - 1)
-        self.features = np.stack([*features, whole], axis=1).astype(np.int64)
+        self.features = np.stack([*features, whole], axis=1).astype(np.int32)
 
 
 def _products(steps: np.ndarray) -> np.ndarray:
@@ -165,7 +165,7 @@ def tag_words(words: Words, toxic: np.ndarray, least_documents: int = 4, least_o
     toxic documents or more, and there ``least_odds`` times as often as in clean ones.
     """
     document = np.repeat(np.arange(len(toxic)), np.diff(words.bounds))
-    holder, feature = np.divmod(np.unique(document[:, None] * (BUCKETS + 1) + words.features), BUCKETS + 1)
+    holder, feature = np.divmod(np.unique(document[:, None] * (BUCKETS + 1) + words.features.astype(np.int64)), BUCKETS + 1)
     held = [np.bincount(feature[toxic[holder] == label], minlength=BUCKETS + 1) for label in (False, True)]
     odds = (held[1] / max(toxic.sum(), 1)) / ((held[0] + 0.5) / max((~toxic).sum(), 1))
     marks = (held[1] >= least_documents) & (odds >= least_odds)
