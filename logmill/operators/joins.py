@@ -49,11 +49,13 @@ def _non_null(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _row_bytes(df: DataFrame) -> Column:
-    """Approximate in-memory size of one row: bytes of strings and binaries, 8 per other field."""
+    """Approximate in-memory size of one row: bytes of strings and binaries, nested fields as text, 8 per other field."""
     parts: list[Column] = [F.lit(16)]
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             parts.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) + F.lit(8))
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            parts.append(F.coalesce(F.octet_length(F.to_json(F.struct(field.name))), F.lit(8)))
         else:
             parts.append(F.lit(8))
     total = parts[0]
@@ -199,10 +201,14 @@ def write_bucketed(
     num_buckets: int,
     mode: str = "overwrite",
 ) -> str:
-    """Store ``df`` as an external table at ``path``, hash-bucketed and sorted by ``on``."""
+    """Store ``df`` as an external table at ``path``, hash-bucketed and sorted by ``on``.
+
+    Each bucket is gathered in one task first, so it is one file, not one for every input task.
+    """
     keys = _keys(on)
     (
-        df.write.mode(mode)
+        df.repartition(num_buckets, *keys)
+        .write.mode(mode)
         .format("parquet")
         .bucketBy(num_buckets, *keys)
         .sortBy(*keys)

@@ -97,7 +97,7 @@ def sort_by_boundaries(df: DataFrame, key: str, boundaries: Sequence[str], sort_
     sort_keys = list(sort_keys or [key])
     return (
         df.withColumn("part", part_for_boundaries(F.col(key), boundaries))
-        .repartition(len(boundaries) + 1, "part")
+        .repartitionById(len(boundaries) + 1, F.col("part"))
         .sortWithinPartitions("part", *sort_keys)
     )
 

@@ -22,8 +22,8 @@ from logmill.operators.bloom import (
 from logmill.plans.common import output_dirs, store_result, write_quarantine
 from logmill.plans.records import VALID_ACTIVITY_CTE, VALID_USERS_CTE
 from logmill.plans.tables import activity_lines, user_lines
-from logmill.session import run_dir
-from logmill.sources.records import parse_activity_lines, parse_user_lines
+from logmill.session import require_new, run_dir
+from logmill.sources.records import equals_ignore_case, parse_activity_lines, parse_user_lines
 
 MEMBER_STATE = "CA"
 
@@ -35,7 +35,7 @@ WHERE lower(u.state) = lower('{MEMBER_STATE}')"""
 
 
 def _in_state(state: str):
-    return F.lower(F.col("state")) == F.lower(F.lit(state))
+    return equals_ignore_case("state", state)
 
 
 def member_names(spark: SparkSession, tables_dir: str, state: str = MEMBER_STATE) -> DataFrame:
@@ -118,6 +118,7 @@ def bloom_join_job(
     output folder must not exist.  Returns ``name, user_line, log_line``.
     """
     out, quarantine = output_dirs(spark, "bloom_join_job", out_dir, quarantine_dir)
+    require_new(spark, out, f"{out.rstrip('/')}_table")
     if filter_dir is None:
         filter_dir = f"{out}_filter"
         bloom_filter_build_job(spark, tables_dir, filter_dir)

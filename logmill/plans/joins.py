@@ -26,7 +26,7 @@ from logmill.operators.joins import (
 from logmill.plans.common import output_dirs, read_tsv, store_result, write_quarantine
 from logmill.plans.records import VALID_ACTIVITY_CTE, VALID_USERS_CTE
 from logmill.plans.tables import activity_lines, user_lines
-from logmill.session import run_dir
+from logmill.session import require_new, run_dir
 from logmill.sources.records import parse_activity_lines, parse_user_lines
 from logmill.sources.text import write_delimited
 
@@ -150,6 +150,7 @@ def repartition_join_job(
     relying on adaptive execution to split them.
     """
     out, quarantine = output_dirs(spark, "repartition_join_job", out_dir, quarantine_dir)
+    require_new(spark, out, f"{out.rstrip('/')}_table")
     users, logs, bad_users, bad_logs = _user_log_lines(spark, tables_dir)
     if salt_buckets:
         joined = salted_join(logs, users, "name", salt_buckets)

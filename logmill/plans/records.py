@@ -71,11 +71,13 @@ def load_user_records(
     """Parse the user lines into ``file, line_no, name, age, state``.
 
     Lines that are not ``name age state`` with a 32-bit integer age are written to the
-    quarantine folder with their reason; ``strict`` fails the job on the first one.
+    quarantine folder with their reason; ``strict`` fails the job if there are any.
     """
-    valid, bad = parse_user_lines(user_lines(spark, tables_dir), strict=strict)
+    valid, bad = parse_user_lines(user_lines(spark, tables_dir))
     _, quarantine = output_dirs(spark, "load_user_records", None, quarantine_dir)
     write_quarantine(bad, quarantine)
+    if strict and not spark.read.parquet(quarantine).isEmpty():
+        raise ValueError(f"invalid lines, listed in {quarantine}")
     return valid
 
 
@@ -83,9 +85,11 @@ def load_activity_records(
     spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Parse the activity lines into ``file, line_no, name, event, ip_address``, quarantining short lines."""
-    valid, bad = parse_activity_lines(activity_lines(spark, tables_dir), strict=strict)
+    valid, bad = parse_activity_lines(activity_lines(spark, tables_dir))
     _, quarantine = output_dirs(spark, "load_activity_records", None, quarantine_dir)
     write_quarantine(bad, quarantine)
+    if strict and not spark.read.parquet(quarantine).isEmpty():
+        raise ValueError(f"invalid lines, listed in {quarantine}")
     return valid
 
 

@@ -132,17 +132,18 @@ def late_activity_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Columns: ``file, line_no, name, event, event_time`` (the ISO token as written),
     ``landing_day`` (from the file path) and ``lag_days``.  A plain filter on the parsed
-    lines: no shuffle.
+    lines: no shuffle.  Records with an impossible date, or in a file without a landing day, are
+    not late.
     """
     lines = activity_lines(spark, tables_dir)
     valid = parse_activity_lines(lines, keep=["file", "line_no", "line", "name", "event"])[0]
     fourth = token(leading_tokens("line", 4), 3)
-    landing = F.to_date(F.regexp_extract("file", LANDING_DAY, 1))
+    landing = F.regexp_extract("file", LANDING_DAY, 1).try_cast("date")
     event_time = F.when(fourth.rlike(ISO_TIME), fourth)
     rows = valid.select(
         "file", "line_no", "name", "event", event_time.alias("event_time"), landing.alias("landing_day")
     )
-    event_day = F.to_date(F.substring("event_time", 1, 10))
+    event_day = F.substring("event_time", 1, 10).try_cast("date")
     return rows.filter(event_day < F.col("landing_day")).select(
         "file",
         "line_no",

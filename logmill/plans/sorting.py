@@ -20,7 +20,7 @@ from logmill.operators.sorting import (
 )
 from logmill.plans.records import VALID_ACTIVITY_CTE
 from logmill.plans.tables import activity_lines, person_names
-from logmill.session import run_dir
+from logmill.session import require_new, run_dir
 from logmill.sources.records import parse_activity_lines
 from logmill.sources.text import read_key_value
 
@@ -133,6 +133,7 @@ def total_sort_job(
     """
     base = run_dir(spark, "total_sort_job")
     out = out_dir or f"{base}/output"
+    require_new(spark, out)
     kv = read_key_value(activity_lines(spark, tables_dir)).select("file", "line_no", "key", "value")
     bounds_path = f"{out.rstrip('/')}_partitions"
     range_boundaries(kv, "key", num_partitions, fraction, max_samples, seed, draw_cols=["file", "line_no"]).coalesce(

@@ -31,6 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     root = f"{warehouse}/{_FALLBACK_SUBDIR}"
     sc.setCheckpointDir(root)
@@ -42,6 +44,19 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/logmill-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever file system its path names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def require_new(spark: SparkSession, *paths: str) -> None:
+    """Fail before any work is done if one of a job's output folders exists already."""
+    for path in paths:
+        if path_exists(spark, path):
+            raise FileExistsError(f"output folder {path} exists already")
+
+
 @contextlib.contextmanager
 def session_conf(spark: SparkSession, **settings: str) -> Iterator[None]:
     """Set SQL settings for the duration of a block and restore the previous values.

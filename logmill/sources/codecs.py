@@ -35,7 +35,6 @@ EXTENSION_CODECS = {
     ".snappy": "snappy",
     ".lz4": "lz4",
     ".log": "none",
-    ".txt": "none",
 }
 
 CODECS = ("gzip", "bzip2", "deflate", "snappy", "lz4", "none")
@@ -191,6 +190,7 @@ def _stream_members(data: bytes, new_decoder, name: str, many: bool) -> Iterator
         decoder = new_decoder()
         is_bz2 = isinstance(decoder, bz2.BZ2Decompressor)
         pending = b""
+        step = 1 << 12  # small at first: a short member hands back whatever it was given too much
         while not decoder.eof:
             try:
                 if is_bz2:
@@ -198,25 +198,27 @@ def _stream_members(data: bytes, new_decoder, name: str, many: bool) -> Iterator
                     if decoder.needs_input:
                         if pos >= len(data):
                             raise DecodeError(f"truncated {name} stream")
-                        chunk = data[pos : pos + _IN_STEP]
+                        chunk = data[pos : pos + step]
                         pos += len(chunk)
+                        step = min(4 * step, _IN_STEP)
                     out = decoder.decompress(chunk, _OUT_STEP)
                 else:
                     if not pending:
                         if pos >= len(data):
                             raise DecodeError(f"truncated {name} stream")
-                        pending = data[pos : pos + _IN_STEP]
+                        pending = data[pos : pos + step]
                         pos += len(pending)
+                        step = min(4 * step, _IN_STEP)
                     out = decoder.decompress(pending, _OUT_STEP)
                     pending = decoder.unconsumed_tail
             except (OSError, EOFError, ValueError, zlib.error) as exc:
                 raise DecodeError(f"{type(exc).__name__}: {exc}") from exc
             if out:
                 yield out
-        rest = decoder.unused_data + pending + data[pos:]
-        if not many or not rest:
+        # The next member starts where this one left input unused.
+        pos -= len(decoder.unused_data) + len(pending)
+        if not many or pos >= len(data):
             return
-        data, pos = rest, 0
 
 
 def decompress_stream(data: bytes, codec: str) -> Iterator[bytes]:

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logmill.session import ship_package
+from logmill.session import require_new, ship_package
 from logmill.sources.codecs import CompressingWriter
 
 WRITTEN_SCHEMA = "path STRING, lines BIGINT, bytes BIGINT"
@@ -64,9 +64,11 @@ def _writer(out_dir: str, codec: str, suffix: str):
 def write_compressed_files(df: DataFrame, out_dir: str, codec: str, line_col: str = "line", suffix: str = "") -> DataFrame:
     """Write each partition's ``line_col`` values as one compressed file; return what was written.
 
-    ``out_dir`` is a URI or local path the executors can reach.  Returns one row per file
+    ``out_dir`` is a URI or local path the executors can reach.  It must not exist yet: files of
+    an earlier run would be read along with the new ones.  Returns one row per file
     (``path, lines, bytes``); the write happens when that result is computed.
     """
     ship_package(df.sparkSession)
+    require_new(df.sparkSession, out_dir)
     uri = out_dir if "://" in out_dir else f"file://{out_dir}"
     return df.select(F.col(line_col).cast("string")).mapInArrow(_writer(uri, codec, suffix), WRITTEN_SCHEMA)

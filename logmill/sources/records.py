@@ -146,5 +146,11 @@ def key_lines(lines: DataFrame, field: int = 0, line_col: str = "line", key_col:
 
 
 def filter_equals_ignore_case(df: DataFrame, column: str, value: str) -> DataFrame:
-    """Rows whose ``column`` equals ``value`` ignoring letter case (no trimming)."""
-    return df.filter(F.lower(F.col(column)) == F.lower(F.lit(value)))
+    """Rows whose ``column`` equals ``value`` under simple Unicode case folding (no trimming)."""
+    return df.filter(equals_ignore_case(column, value))
+
+
+def equals_ignore_case(column: str, value: str) -> Column:
+    """Whether ``column`` is ``value`` up to the case of each character, so ``K\u017f`` equals ``ks``."""
+    quoted = value.replace("\\E", "\\E\\\\E\\Q")
+    return F.rlike(F.col(column), F.lit(rf"(?iu)\A\Q{quoted}\E\z"))

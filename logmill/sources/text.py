@@ -115,12 +115,13 @@ def read_compressed(spark: SparkSession, paths: str | Sequence[str], codec: str
 
     With ``codec=None`` the codec comes from each file's extension and Spark's text
     reader splits and decodes the files.  Naming a codec decodes every file with it,
-    whatever its name, one file per task.
+    whatever its name, one file per task.  A file that can't be decoded fails the job.
     """
     if codec is None:
         return read_lines(spark, paths).select("line")
-    from logmill.sources.archives import decode_files
+    from logmill.sources.archives import decode_files_with_errors
 
     files = spark.read.format("binaryFile").load(_as_list(paths)).select("path", "content")
-    lines, _bad = decode_files(files, default_codec=codec, force_codec=True)
-    return lines.select("line")
+    decoded = decode_files_with_errors(files, default_codec=codec, force_codec=True)
+    failure = F.raise_error(F.concat("path", F.lit(": "), "error")).cast("string")
+    return decoded.select(F.when(F.col("error").isNull(), F.col("line")).otherwise(failure).alias("line"))

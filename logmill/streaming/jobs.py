@@ -18,7 +18,7 @@ from logmill.operators.cells import CELL_KEY, explode_cells, merge_cells
 from logmill.operators.joins import checked_broadcast, last_per_key
 from logmill.plans.bloom import sized_member_filter
 from logmill.plans.tables import user_lines
-from logmill.session import run_dir, session_conf
+from logmill.session import path_exists, run_dir, session_conf
 from logmill.sources.archives import decode_files_with_errors, split_decoded
 from logmill.sources.records import parse_activity_lines, parse_user_lines
 from logmill.streaming.sinks import file_stream, prepare_output, read_batches, run_available, write_batch
@@ -62,20 +62,20 @@ def stream_replicated_join(
     tables_dir: str,
     out_dir: str | None = None,
     source: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Enrich arriving activity lines with the last user profile of their name.
 
-    The profiles (last valid user record per name) are computed once per run and stored;
+    The profiles (last valid user record per name) are computed by the first run and stored;
     each micro-batch joins against them, copying them to every task when they measure
-    small.  A restart recomputes them from the user table as it is then.  Invalid lines go
+    small.  A restart goes on with the same profiles.  Invalid lines go
     to ``quarantine``.  Returns the enriched records written so far.
     """
     base = out_dir or run_dir(spark, "stream_replicated_join")
-    users = parse_user_lines(user_lines(spark, tables_dir), keep=["file", "line_no", "name", "age", "state"])[0]
-    last_per_key(users, "name", ["file", "line_no"]).drop("file", "line_no").write.mode("overwrite").parquet(
-        f"{base}/profiles"
-    )
+    if not path_exists(spark, f"{base}/profiles/_SUCCESS"):
+        users = parse_user_lines(user_lines(spark, tables_dir), keep=["file", "line_no", "name", "age", "state"])[0]
+        last = last_per_key(users, "name", ["file", "line_no"]).drop("file", "line_no")
+        last.write.mode("overwrite").parquet(f"{base}/profiles")
     profiles, _ = checked_broadcast(spark.read.parquet(f"{base}/profiles"))
     prepare_output(spark, f"{base}/output", ENRICHED_SCHEMA)
     prepare_output(spark, f"{base}/quarantine", QUARANTINE_SCHEMA)
@@ -98,7 +98,7 @@ def stream_distinct_log_names(
     tables_dir: str,
     out_dir: str | None = None,
     source: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Emit each activity name once, the first time it arrives; seen names live in checkpointed state."""
     base = out_dir or run_dir(spark, "stream_distinct_log_names")
@@ -160,17 +160,18 @@ def stream_bloom_probe_activity(
     fpp: float = 0.01,
     out_dir: str | None = None,
     source: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep arriving activity records whose name may be a CA user's, by a stored, fixed filter.
 
-    Without ``filter_dir`` the member filter (sized for ``fpp``) is built once and stored
-    first.  Invalid lines go to ``quarantine``.
+    Without ``filter_dir`` the member filter (sized for ``fpp``) is built and stored by the
+    first run; restarts go on with it.  Invalid lines go to ``quarantine``.
     """
     base = out_dir or run_dir(spark, "stream_bloom_probe_activity")
     if filter_dir is None:
         filter_dir = f"{base}/filter"
-        save_bloom(sized_member_filter(spark, tables_dir, fpp), filter_dir)
+        if not path_exists(spark, f"{filter_dir}/_SUCCESS"):
+            save_bloom(sized_member_filter(spark, tables_dir, fpp), filter_dir, mode="overwrite")
     bloom = load_bloom(spark, filter_dir)
     shape = bloom_shape(bloom)
     prepare_output(spark, f"{base}/output", ACTIVITY_SCHEMA)
