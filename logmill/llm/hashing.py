@@ -26,6 +26,10 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
+#: Odd factors that make a word's share in a shingle depend on its place.
+_PLACES = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
+
+
 def _power_table(length: int) -> np.ndarray:
     global _powers
     if length > len(_powers):
@@ -77,5 +81,5 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     n = max(1, len(words) - size + 1)
     total = np.full(n, min(size, len(words)), np.uint64)
     for j in range(min(size, len(words))):
-        total = mix(total + words[j : j + n]) if j else total + words[:n]
+        total += words[j : j + n] * _PLACES[j % len(_PLACES)]
     return mix(total)
