@@ -24,6 +24,8 @@ from logmill.session import ship_package
 MOST_FITTED, LEAF_ROWS, BRANCHES = 50_000, 600, 8
 #: Vectors whose true neighbours calibrate the search.
 CALIBRATION_QUERIES = 200
+#: Leaves that a query visits first.  What they hold bounds what it takes from the others.
+FIRST_LEAVES = 4
 #: Most vectors, and most queries, of a leaf that are compared in one step.
 STEP_ROWS, STEP_QUERIES = 4_000, 4_000
 
@@ -41,12 +43,13 @@ class Tree:
             self.leaf[node] = self.leaves
             self.leaves += 1
             return
-        centres = rows[self.rng.choice(len(rows), BRANCHES, replace=False)]
+        branches = min(BRANCHES, -(-len(rows) // LEAF_ROWS))
+        centres = rows[self.rng.choice(len(rows), branches, replace=False)]
         for _ in range(10):
             own = np.argmin((centres**2).sum(1) - 2 * rows @ centres.T, axis=1)
-            centres = np.array([rows[own == c].mean(0) if (own == c).any() else centres[c] for c in range(BRANCHES)])
+            centres = np.array([rows[own == c].mean(0) if (own == c).any() else centres[c] for c in range(branches)])
         own = np.argmin((centres**2).sum(1) - 2 * rows @ centres.T, axis=1)
-        parts = [rows[own == c] for c in range(BRANCHES) if (own == c).any()]
+        parts = [rows[own == c] for c in range(branches) if (own == c).any()]
         if len(parts) == 1:  # nothing tells the rows apart
             parts = np.array_split(rows, 2)
         for part in parts:
@@ -87,19 +90,19 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
 
 
-def _best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[np.ndarray]:
-    """``(query, vector, score)`` of the ``k`` nearest of ``vectors`` to each query, without itself."""
+def _best(queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[np.ndarray]:
+    """``(query, vector, score)`` of the ``k`` nearest of ``vectors`` to each query, without itself and what scores below ``least``."""
     out: list[list] = [[], [], []]
     order = np.argsort(ids, kind="stable")  # ties go to the smaller id
     ids, vectors = ids[order], vectors[order]
     for i in range(0, len(queries), 256):
         # Unlike a matrix product, this adds up every pair in the same order, so equal vectors tie.
         scores = np.einsum("qd,nd->qn", queries[i : i + 256], vectors)
-        for own, row in zip(query_ids[i : i + 256], scores, strict=True):
-            row = np.where(ids == own, -np.inf, row)
+        for own, bound, row in zip(query_ids[i : i + 256], least[i : i + 256], scores, strict=True):
+            row = np.where((ids == own) | (row < bound), -np.inf, row)
             if len(row) > k:
-                least = np.partition(row, len(row) - k)[len(row) - k]
-                above, equal = np.flatnonzero(row > least), np.flatnonzero(row == least)
+                last = np.partition(row, len(row) - k)[len(row) - k]
+                above, equal = np.flatnonzero(row > last), np.flatnonzero(row == last)
                 at = np.concatenate([above, equal[: k - len(above)]])
             else:
                 at = np.arange(len(row))
@@ -125,7 +128,7 @@ def _visits(vectors: DataFrame, tree, sample: tuple[np.ndarray, np.ndarray], k:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _found(_best(queries, ids, _matrix(batch.column("vector")), batch.column("vec_id").to_numpy(), k))
+            yield _found(_best(queries, ids, np.full(len(ids), -np.inf), _matrix(batch.column("vector")), batch.column("vec_id").to_numpy(), k))
 
     true = _nearest(vectors.mapInArrow(compare, "query_id long, vec_id long, score double"), k)
     leaf = {r["vec_id"]: r["leaf"] for r in true.select("vec_id").distinct().join(vectors.select("vec_id", "leaf"), "vec_id").collect()}
@@ -181,7 +184,16 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, recall:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int64()))], names=["vec_id", "vector", "leaves"])
 
     asked = usable(queries).filter(F.size("vector") == sizes["size"]).mapInArrow(spread, f"vec_id long, vector {kind}, leaves array<long>")
-    asked = stored(asked.select("vec_id", "vector", F.explode("leaves").alias("leaf")), "leaf-visits")
+    asked = stored(asked.select("vec_id", "vector", F.posexplode("leaves").alias("place", "leaf")), "leaf-visits")
+    first = stored(_compared(filed, asked.filter(F.col("place") < FIRST_LEAVES).withColumn("least", F.lit(float("-inf"))), k), "first-found")
+    bound = _nearest(first, k).groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("least"))
+    later = asked.filter(F.col("place") >= FIRST_LEAVES).join(bound.withColumnRenamed("query_id", "vec_id"), "vec_id", "left")
+    rest = _compared(filed, later.withColumn("least", F.coalesce("least", F.lit(float("-inf")))), k)
+    return _nearest(first.union(rest), k).select("query_id", "rank", "vec_id", "score")
+
+
+def _compared(filed: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """The nearest vectors in each leaf to the queries that visit it: ``query_id, vec_id, score``."""
     # Large leaves, and leaves with many visitors, are compared part by part.
     parts = filed.groupBy("leaf").agg(F.ceil(F.count("*") / STEP_ROWS).alias("parts")).join(
         asked.groupBy("leaf").agg(F.ceil(F.count("*") / STEP_QUERIES).alias("asks")), "leaf"
@@ -189,18 +201,17 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, recall:
 
     def placed(df: DataFrame, own: str, other: str) -> DataFrame:
         mine = F.pmod(F.xxhash64("vec_id"), F.col(own)).alias(own)
-        return df.join(F.broadcast(parts), "leaf").select("leaf", "vec_id", "vector", mine, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
+        kept = [c for c in df.columns if c != "place"]
+        return df.join(F.broadcast(parts), "leaf").select(*kept, mine, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         if not len(left) or not len(right):
             return pa.Table.from_batches([_found([np.empty(0)] * 3)])
-        found = _best(
-            _matrix(right.column("vector").combine_chunks()), right.column("vec_id").to_numpy(),
-            _matrix(left.column("vector").combine_chunks()), left.column("vec_id").to_numpy(), k,
-        )
-        return pa.Table.from_batches([_found(found)])
+        (vectors, ids), (queries, query_ids) = (
+            (_matrix(t.column("vector").combine_chunks()), t.column("vec_id").to_numpy()) for t in (left, right)
+        )
+        return pa.Table.from_batches([_found(_best(queries, query_ids, right.column("least").to_numpy(), vectors, ids, k))])
 
     keys = "leaf", "parts", "asks"
     pairs = placed(filed, "parts", "asks").groupBy(*keys).cogroup(placed(asked, "asks", "parts").groupBy(*keys))
-    found = pairs.applyInArrow(compare, "query_id long, vec_id long, score double")
-    return _nearest(found, k).select("query_id", "rank", "vec_id", "score")
+    return pairs.applyInArrow(compare, "query_id long, vec_id long, score double")
