@@ -8,9 +8,11 @@ documents within the radius share a key.  Two sets with a Jaccard similarity of
 key with a probability of about six in a million.
 
 Documents that share a key are compared on their full shingle sets.  A large group that shares
-a key is not expanded into pairs: its members are first compared with one of them, another one for
-each key, and only those that stay in different components are then compared with each other,
-if a longer sketch of their sets allows for the similarity.
+a key is not expanded into pairs: its members are first compared with two of them, others for
+each key, and only those that stay in different components are then compared with each other.
+Up to ``FEW`` members do so as pairs, if a longer sketch of their sets allows for the similarity.
+More are dealt into blocks; one task counts the shared shingles of two blocks with matrix
+products and returns no more links than join up their members.
 """
 
 from __future__ import annotations
@@ -36,8 +38,14 @@ RADIUS = 2 * CHUNKS - 1
 #: Further MinHash values, of one bit, that tell similar sets from others before they are compared in full.
 SKETCH_BITS = 256
 
+#: Members of a group that are compared as pairs; a larger group is compared in blocks.
+FEW = 32
+#: Members of a block, and their shingles, on average.
+BLOCK_MEMBERS, BLOCK_SHINGLES = 1024, 1 << 21
+
 _SEEDS = mix(np.arange(1, VALUES + SKETCH_BITS + 1, dtype=np.uint64))[:, None] | np.uint64(1)
 _BLOCK = 1 << 14
+_COLUMNS = 1 << 12
 _DESCRIBED = ["doc_id", "n_shingles", "sum", "mixed_sum", "signature"]
 #: For each key: its chunk's values without the one that may be wrong.
 _KEPT = np.array(
@@ -117,6 +125,77 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _shared_counts(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many items each of the ``left`` sets shares with each of the ``right`` ones."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, item, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, item = owner[held[item] > 1], item[held[item] > 1]
+    order = np.argsort(item, kind="stable")
+    owner, item = owner[order], item[order]
+    column = np.cumsum(np.diff(item, prepend=item[:1]) != 0)
+    counts = np.zeros((len(left), len(right)))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        a, b = np.searchsorted(column, [first, first + _COLUMNS])
+        holds = np.zeros((len(sets), _COLUMNS), np.float32)
+        holds[owner[a:b], column[a:b] - first] = 1
+        counts += holds[left] @ holds[right].T
+    return counts
+
+
+def _spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join up the same rows and columns as all those of ``linked``, without circles."""
+    n_rows, kept = len(linked), []
+    new_rows, new_columns = np.ones(n_rows, bool), np.ones(linked.shape[1], bool)
+    for start in np.flatnonzero(linked.any(1)):
+        waiting = [int(start)] if new_rows[start] else []
+        new_rows[start] = False
+        while waiting:
+            at = waiting.pop()
+            row = at < n_rows
+            new = new_columns if row else new_rows
+            found = np.flatnonzero((linked[at] if row else linked[:, at - n_rows]) & new)
+            new[found] = False
+            kept += [(at, int(f) + n_rows) if row else (int(f), at) for f in found]
+            waiting += (found + n_rows if row else found).tolist()
+    return kept
+
+
+def _compare_blocks(percent: int):
+    def compare(cell: pa.Table) -> pa.Table:
+        """Links between the two blocks of a cell, or within its only one."""
+        cell = cell.combine_chunks()
+        ids, component, side = (cell.column(c).to_numpy() for c in ("id", "component", "side"))
+        sets = [s.values.to_numpy() for s in cell.column("items")]
+        left, right = (np.flatnonzero((side == s) | (side == 2)) for s in (0, 1))
+        links = []
+        if len(left) and len(right):
+            both = _shared_counts(sets, left, right)
+            sizes = np.array([len(s) for s in sets], np.float64)
+            linked = both * 100 >= (sizes[left][:, None] + sizes[right] - both) * percent
+            linked &= component[left][:, None] != component[right]
+            links = [(ids[left[a]], ids[right[b - len(left)]]) for a, b in _spanning_links(linked)]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": pa.array(np.minimum(a, b)), "b": pa.array(np.maximum(a, b))})
+
+    return compare
+
+
+def _links_in_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the members ``(key, id, component, n)`` of large groups.
+
+    A group's members are dealt into blocks by their hash, and every two blocks meet in one cell.
+    """
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum("n") / BLOCK_SHINGLES))
+    dealt = members.join(members.groupBy("key").agg(blocks.alias("blocks")), "key")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    side = F.when(F.col("block") == F.col("other"), 2).when(F.col("block") < F.col("other"), 0).otherwise(1)
+    cells = dealt.select(
+        "key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), side.alias("side"), "id", "component"
+    )
+    return cells.join(sets.select("id", "items"), "id").groupBy("key", "i", "j").applyInArrow(_compare_blocks(percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -182,14 +261,18 @@ def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
 
     # Documents that share a key and still lie apart are compared across their components.
     placed = sharing.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    apart = placed.groupBy("key").agg(F.min("component").alias("m"), F.max("component").alias("n")).filter("m < n")
-    rest = stored(placed.join(apart.select("key"), "key"), "apart")
+    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+    rest = placed.join(apart.filter("low < high").drop("low", "high"), "key")
+    rest = stored(rest.join(sets.select("id", "n", "sketch"), "id"), "apart")
+    in_blocks = _links_in_blocks(rest.filter(F.col("members") > FEW), sets, percent)
+
     keys = rest.groupBy("id").agg(F.collect_list("key").alias("keys"))  # no more than a signature has
-    rest = stored(rest.join(keys, "id").join(sets.select("id", "n", "sketch"), "id"), "sketches")
+    few = stored(rest.filter(F.col("members") <= FEW).join(keys, "id"), "small-groups")
     # Similar sets exceed this number of differing bits about once in a hundred thousand times.
     unlike = (1 - percent / 100) / 2
     most_apart = math.ceil(SKETCH_BITS * unlike + 4.3 * math.sqrt(SKETCH_BITS * unlike * (1 - unlike)))
-    left, right = (rest.select("key", *[F.col(c).alias(f"{c}_{side}") for c in rest.columns if c != "key"]) for side in "ab")
+    columns = ["id", "component", "n", "sketch", "keys"]
+    left, right = (few.select("key", *[F.col(c).alias(f"{c}_{side}") for c in columns]) for side in "ab")
     across = (
         (left["key"] == right["key"])
         & (F.col("component_a") < F.col("component_b"))
@@ -198,4 +281,4 @@ def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
         & (F.array_min(F.array_intersect("keys_a", "keys_b")) == left["key"])  # each pair once
     )
     pairs = left.join(right, across).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-    return links.union(_linked(pairs, sets, percent))
+    return links.union(in_blocks).union(_linked(pairs, sets, percent))

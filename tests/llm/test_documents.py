@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,32 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_large_groups_equal_brute_force(spark, monkeypatch):
+    """Copies with many changes each: most pairs share keys, and many of them lie under the similarity."""
+    monkeypatch.setattr(near_duplicates, "FEW", 3)
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 40)
+    rng = random.Random(8)
+    base, texts = _words(rng, 150), []
+    for _ in range(150):
+        copy = list(base)
+        for _ in range(rng.randrange(0, 7)):
+            copy[rng.randrange(150)] = "edit%d" % rng.randrange(40)
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCS)
+    found = near_duplicates.near_duplicates(docs, words=3, percent=92).collect()
+    expected = _components(texts, 3, 92)
+    assert len({c for _, c in expected.values()}) > 10
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
+
+
+def test_spanning_links_join_up_the_same_members():
+    linked = np.zeros((6, 5), bool)
+    linked[[0, 0, 1, 2, 2, 4, 5], [0, 1, 1, 3, 4, 4, 2]] = True
+    kept = near_duplicates._spanning_links(linked)
+    assert sorted(kept) == [(0, 6), (0, 7), (1, 7), (2, 9), (2, 10), (4, 10), (5, 8)]
+    assert len(near_duplicates._spanning_links(np.ones((4, 3), bool))) == 6
+
+
 def test_near_duplicates_of_repeated_and_missing_ids(spark):
     docs = spark.createDataFrame([(1, "a b c d e f", 0), (1, "a b c d e f", 0), (2, "a b c d e f", 0), (None, "a b c d e f", 0)], DOCS)
     found = near_duplicates.near_duplicates(docs).collect()
