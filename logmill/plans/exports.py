@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logmill.operators.cells import explode_cells, latest_visible
 from logmill.plans.tables import page_export
@@ -45,6 +46,44 @@ def latest_page_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_visible(explode_cells(page_export(spark, tables_dir)))
 
 
+def _signed(value: Column, start: int) -> Column:
+    """Four bytes of ``value`` from ``start`` (from 1) as a signed big-endian integer."""
+    unsigned = F.conv(F.hex(F.substring(value, start, 4)), 16, 10).cast("long")
+    return unsigned - F.when(unsigned >= 1 << 31, F.lit(1 << 32)).otherwise(F.lit(0))
+
+
+def typed_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per exported page: text, status, fetch time and outgoing links.
+
+    Reads the visible cells.  Invalid UTF-8 becomes U+FFFD; a status that isn't 4 bytes long, or
+    a fetch time that isn't 8 bytes long or can't be a timestamp, is null.
+    """
+    cells = latest_page_cells(spark, tables_dir)
+
+    def column(family: bytes, qualifier: bytes) -> Column:
+        return F.max(F.when((F.col("family") == F.lit(family)) & (F.col("qualifier") == F.lit(qualifier)), F.col("value")))
+
+    links = F.collect_list(F.when(F.col("family") == F.lit(b"l"), F.struct("qualifier", "value")))
+    pages = cells.groupBy("row_key").agg(
+        column(b"d", b"title").alias("title"),
+        column(b"d", b"body").alias("body"),
+        column(b"d", b"lang").alias("lang"),
+        column(b"m", b"status").alias("status"),
+        column(b"m", b"fetched").alias("fetched"),
+        F.array_sort(links).alias("links"),
+    )
+    text = [F.make_valid_utf8(F.col(c).cast("string")).alias(c) for c in ("title", "body", "lang")]
+    millis = _signed(F.col("fetched"), 1) * (1 << 32) + F.pmod(_signed(F.col("fetched"), 5), F.lit(1 << 32))
+    known = (F.octet_length("fetched") == 8) & (F.abs(millis) < (1 << 63) // 1000)
+    return pages.select(
+        "row_key",
+        *text,
+        F.when(F.octet_length("status") == 4, _signed(F.col("status"), 1)).cast("int").alias("status"),
+        F.when(known, F.timestamp_millis(millis)).alias("fetched_at"),
+        F.transform("links", lambda link: F.make_valid_utf8(link["value"].cast("string"))).alias("outlinks"),
+    )
+
+
 def sequence_file_round_trip(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, min_splits: int = 4
 ) -> DataFrame:
