@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         larger = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         # A vertex smaller than all its neighbours keeps them; the others hand theirs on.
-        hooked = stored(larger.filter("a <> b").distinct(), "links")
+        hooked = larger.filter("a <> b").distinct()
         least = hooked.groupBy("a").agg(F.min("b").alias("m"))
         smaller = hooked.join(least, "a")
         handed = smaller.filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
