@@ -63,6 +63,10 @@ class _Items:
             order = np.argsort(values, kind="stable")
             self.blocks.append((order, np.searchsorted(values[order], np.arange((1 << BLOCK_BITS) + 1))))
 
+    def holds(self, items: np.ndarray) -> np.ndarray:
+        """Which of the shingles ``items`` stand in some benchmark item."""
+        return self.known[np.minimum(np.searchsorted(self.known, items), len(self.known) - 1)] == items
+
     def weigh(self, items: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.known, items), len(self.known) - 1)
         return np.where(self.known[at] == items, self.weights[at], 1.0)
@@ -103,7 +107,7 @@ def _search(items: _Items, similarity: float, batches: Iterator[pa.RecordBatch])
                 continue
             all_shingles = shingles(text, items.words)
             at = np.flatnonzero(listed[all_shingles & mask])
-            at = at[np.isin(all_shingles[at], items.known)]
+            at = at[items.holds(all_shingles[at])]
             if not len(at):
                 continue
             best: dict[int, tuple] = {}
