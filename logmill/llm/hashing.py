@@ -15,8 +15,18 @@ NON_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint64) + np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_SLICE_BYTES = 1 << 21
-_powers = np.multiply.accumulate(np.full(4096, _BASE))
+_SLICE_BYTES = 1 << 18
+
+
+def _power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base from 1 up, and of its inverse modulo 2**64 from 0 up."""
+    powers = np.multiply.accumulate(np.full(length, _BASE))
+    inverse = np.full(length, pow(int(_BASE), -1, 1 << 64), np.uint64)
+    inverse[:1] = 1
+    return powers, np.multiply.accumulate(inverse)
+
+
+_powers, _inverses = _power_tables(_SLICE_BYTES)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -30,13 +40,6 @@ def mix(h: np.ndarray) -> np.ndarray:
 _PLACES = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
-def _power_table(length: int) -> np.ndarray:
-    global _powers
-    if length > len(_powers):
-        _powers = np.multiply.accumulate(np.full(length, _BASE))
-    return _powers
-
-
 def _slice_hashes(data: np.ndarray, text_starts: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and first bytes of the words in ``data``; a word never runs over a text's start."""
     inside = ~separators[data]
@@ -47,11 +50,11 @@ def _slice_hashes(data: np.ndarray, text_starts: np.ndarray, separators: np.ndar
     starts = np.flatnonzero(first)
     if not len(starts):
         return np.empty(0, np.uint64), starts
-    spans = np.diff(np.append(starts, len(data)))
-    place = np.arange(starts[0], len(data)) - np.repeat(starts, spans)
-    terms = _LOWER[data[starts[0] :]] * _power_table(int(spans.max()))[place]
-    terms[~inside[starts[0] :]] = 0
-    return mix(np.add.reduceat(terms, starts - starts[0])), starts
+    # Each byte is weighed by its place in the slice, and each word's sum then moved back to its first byte.
+    powers, inverses = (_powers, _inverses) if len(data) <= len(_powers) else _power_tables(len(data))
+    terms = np.where(separators, np.uint64(0), _LOWER)[data]
+    terms *= powers[: len(data)]
+    return mix(np.add.reduceat(terms, starts) * inverses[starts]), starts
 
 
 def hash_words(texts: pa.Array, separators: np.ndarray = WHITESPACE) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +66,7 @@ def hash_words(texts: pa.Array, separators: np.ndarray = WHITESPACE) -> tuple[np
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     hashes, bounds, done, i = [np.empty(0, np.uint64)], np.zeros(len(texts) + 1, np.int64), 0, 0
-    while i < len(texts):  # whole texts, about two megabytes at a time
+    while i < len(texts):  # whole texts, about a quarter of a megabyte at a time
         j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + _SLICE_BYTES, "right")) - 1)
         at = offsets[i : j + 1] - offsets[i]
         found, starts = _slice_hashes(data[offsets[i] : offsets[j]], at, separators)
