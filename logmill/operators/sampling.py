@@ -8,18 +8,22 @@ is a ``row_number() <= k`` filter, Spark keeps only ``k`` rows per group in
 each task before the shuffle, so a group holding a third of the table sends
 ``k`` rows per task, not its whole content.
 
-Rows that repeat a position exactly (the same group and order value) count
-once: they are de-duplicated first.
+Only positions are de-duplicated, cut off and drawn.  The other columns, such as
+long lines of text, are then fetched for the few drawn positions, so they never
+cross a shuffle before the draw.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logmill.operators.joins import checked_broadcast
 from logmill.operators.prefix import first_rows_per_group
 
 
@@ -27,6 +31,24 @@ def _cols(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
+def draw(positions: DataFrame, group_by: str | Sequence[str], order_by: str, k: int, seed: int = 0) -> DataFrame:
+    """``min(k, rows)`` random rows of each group; ``positions`` must not repeat ``(group_by, order_by)``."""
+    group_by = _cols(group_by)
+    priority = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in group_by], F.col(order_by))
+    w = Window.partitionBy(*group_by).orderBy(priority, F.col(order_by))
+    return positions.withColumn("_draw", F.row_number().over(w)).filter(F.col("_draw") <= k).drop("_draw")
+
+
+def rows_at(df: DataFrame, positions: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` at ``positions``, one for each, with the further columns of ``positions``.
+
+    Few positions are copied to every task, so ``df`` is only filtered where it is read.
+    """
+    few, _ = checked_broadcast(positions.withColumnsRenamed({c: f"_at_{c}" for c in on}))
+    same = [F.col(c).eqNullSafe(F.col(f"_at_{c}")) for c in on]
+    return df.join(few, reduce(and_, same)).drop(*[f"_at_{c}" for c in on]).dropDuplicates(list(on))
+
+
 def sample_per_group(
     df: DataFrame,
     group_by: str | Sequence[str],
@@ -34,25 +56,21 @@ def sample_per_group(
     k: int,
     max_records: int | None = 100000,
     seed: int = 0,
-    copies_identical: bool = False,
 ) -> DataFrame:
     """From each group's first ``max_records`` rows by ``order_by``, draw ``min(k, rows read)``.
 
     ``order_by`` is an integer position (such as a line number).  Rows with the same
-    group and position are one row; when such rows are known to be exact copies
-    (``copies_identical``) they are removed with a plain hash de-duplication.
-    ``max_records=None`` reads every row.  ``k = 0`` gives no rows.  The same seed gives
-    the same rows.
+    group and position are one row.  ``max_records=None`` reads every row.  ``k = 0`` gives
+    no rows.  The same seed gives the same rows.
     """
     group_by = _cols(group_by)
     if k <= 0:
         return df.limit(0)
-    rows = df.distinct() if copies_identical else df.dropDuplicates([*group_by, order_by])
+    on = [*group_by, order_by]
+    positions = df.select(*on).distinct()
     if max_records is not None:
-        rows = first_rows_per_group(rows, group_by, order_by, max_records)
-    priority = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in group_by], F.col(order_by))
-    w = Window.partitionBy(*group_by).orderBy(priority, F.col(order_by))
-    return rows.withColumn("_draw", F.row_number().over(w)).filter(F.col("_draw") <= k).drop("_draw")
+        positions = first_rows_per_group(positions, group_by, order_by, max_records)
+    return rows_at(df, draw(positions, group_by, order_by, k, seed), on)
 
 
 def sample_total(
@@ -62,7 +80,6 @@ def sample_total(
     n: int = 1000,
     max_records: int | None = 100000,
     seed: int = 0,
-    copies_identical: bool = False,
 ) -> DataFrame:
     """About ``n`` rows in total, the budget shared equally among groups whatever their size.
 
@@ -74,4 +91,4 @@ def sample_total(
     if groups == 0:
         return df.limit(0)
     quota = math.ceil(n / groups)
-    return sample_per_group(df, group_by, order_by, quota, max_records, seed, copies_identical)
+    return sample_per_group(df, group_by, order_by, quota, max_records, seed)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.operators.prefix import exclusive_prefix_sum, first_rows_per_group
-from logmill.operators.sampling import sample_per_group, sample_total as sample_total_rows
+from logmill.operators.sampling import draw, rows_at, sample_per_group, sample_total as sample_total_rows
 from logmill.plans.common import store_result
 from logmill.plans.tables import activity_lines
 from logmill.session import run_dir
@@ -41,7 +41,7 @@ def sample_per_file(
 ) -> DataFrame:
     """``k`` random lines from each file's first ``max_records`` lines."""
     lines = activity_lines(spark, tables_dir).select("file", "line_no", "line")
-    return sample_per_group(lines, "file", "line_no", k, max_records, seed, copies_identical=True).select(
+    return sample_per_group(lines, "file", "line_no", k, max_records, seed).select(
         "file", "line_no", "line"
     )
 
@@ -51,7 +51,7 @@ def sample_total(
 ) -> DataFrame:
     """About ``n`` random lines in total, an equal quota ``ceil(n / files)`` from each file."""
     lines = activity_lines(spark, tables_dir).select("file", "line_no", "line")
-    return sample_total_rows(lines, "file", "line_no", n, max_records, seed, copies_identical=True).select(
+    return sample_total_rows(lines, "file", "line_no", n, max_records, seed).select(
         "file", "line_no", "line"
     )
 
@@ -70,10 +70,11 @@ def sampler_job(
     ``file, offset, line``.  Offsets are running byte sums over the eligible lines only.
     """
     out = out_dir or f"{run_dir(spark, 'sampler_job')}/output"
-    lines = activity_lines(spark, tables_dir).select("file", "line_no", "line").distinct()
-    eligible = first_rows_per_group(lines, ["file"], "line_no", max_records)
-    placed = exclusive_prefix_sum(eligible, ["file"], "line_no", F.octet_length(F.col("line")) + 1, out="offset")
-    drawn = sample_per_group(placed, "file", "line_no", k, max_records=None, seed=seed)
+    lines = activity_lines(spark, tables_dir).select("file", "line_no", "line")
+    sizes = lines.select("file", "line_no", (F.octet_length("line") + 1).alias("size")).distinct()
+    eligible = first_rows_per_group(sizes, ["file"], "line_no", max_records)
+    placed = exclusive_prefix_sum(eligible, ["file"], "line_no", F.col("size"), out="offset").drop("size")
+    drawn = rows_at(lines, draw(placed, "file", "line_no", k, seed), ["file", "line_no"])
     drawn = store_result(drawn.select("file", "offset", "line"), f"{out.rstrip('/')}_table", "overwrite")
     drawn.select(F.concat(F.col("offset").cast("string"), F.lit("\t"), F.col("line")).alias("value")).write.mode(
         "overwrite"

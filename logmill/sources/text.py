@@ -61,15 +61,17 @@ def with_input_split(df: DataFrame) -> DataFrame:
 
     ``df`` must come straight from a file reader.  A split is a byte range of a file as
     Spark reads it, so grouping by ``(split_path, split_start)`` samples per split, as the
-    classic per-split samplers do; ``row_index`` (Parquet) orders rows within a file.  Splits
+    classic per-split samplers do; ``row_index`` orders the rows of a split.  It is the place in the
+    file for Parquet; text files have no such number and get one that grows by the row.  Splits
     depend on the reader's settings, so give an explicit group for repeatable samples.
     """
     meta = F.col("_metadata")
+    numbered = "row_index" in df.select(meta).schema["_metadata"].dataType.names
     return df.select(
         "*",
         meta["file_path"].alias("split_path"),
         meta["file_block_start"].alias("split_start"),
-        meta["row_index"].alias("row_index"),
+        (meta["row_index"] if numbered else F.monotonically_increasing_id()).alias("row_index"),
     )
 
 

@@ -103,3 +103,25 @@ def test_samples_per_input_split(spark):
         for r in sample_per_group(df, ["split_path", "split_start"], "row_index", 10, max_records=None).collect()
     )
     assert drawn == Counter({(r.split_path, r.split_start): min(10, r["count"]) for r in per_split})
+
+
+def test_samples_per_split_of_text_files(spark, tmp_path):
+    from logmill.session import session_conf
+    from logmill.sources.text import with_input_split
+
+    spark.range(5000).selectExpr("concat('line ', id)").coalesce(1).write.text(f"{tmp_path}/lines")
+    with session_conf(spark, **{"spark.sql.files.maxPartitionBytes": "20000"}):
+        df = with_input_split(spark.read.text(f"{tmp_path}/lines"))
+        sizes = {r.split_start: r["count"] for r in df.groupBy("split_start").count().collect()}
+        drawn = sample_per_group(df, ["split_path", "split_start"], "row_index", 7, max_records=100).collect()
+    assert len(sizes) > 1
+    assert Counter(r.split_start for r in drawn) == {start: min(7, n) for start, n in sizes.items()}
+    assert len({r.value for r in drawn}) == len(drawn)
+
+
+def test_only_positions_are_shuffled_before_the_draw(spark):
+    drawn = sampling.sample_per_file(spark, tables_dir())
+    plan = drawn._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    reads = [part.split(">")[0] for part in plan.split("ReadSchema: struct<")[1:]]
+    assert sum("line:" in read for read in reads) == 1  # the side that the drawn positions filter
