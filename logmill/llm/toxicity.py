@@ -1,7 +1,10 @@
 """Toxic spans from a linear-chain conditional random field over words.
 
 The field has two states, clean and toxic.  A word's features are itself and its beginnings, so
-compounds and endings of a toxic stem are known too.  Forward and backward passes give every word's
+compounds and endings of a toxic stem are known too.  Features that stand in toxic documents far more
+often than in clean ones, counted over every labelled document, are marks; that a word has one is a
+feature of its own, so toxic words count that are too rare for the documents the field is fitted on.
+Forward and backward passes give every word's
 probability of being toxic; they run over all documents of a batch at once, in blocks.  A document's
 score comes from these probabilities, and words above one half are its offending spans.
 """
@@ -17,6 +20,8 @@ from pyspark.sql import functions as F
 
 from logmill.llm.labelled import sample_ids
 from logmill.llm.hashing import mix
+from logmill.llm.storage import stored
+from logmill.operators.joins import checked_broadcast
 from logmill.session import ship_package
 
 #: Documents of each label that the model is fitted on, and the longest text among them in bytes.
@@ -24,6 +29,8 @@ MOST_LABELLED, LONGEST_LABELLED = 600, 20_000
 #: Beginnings of a word that are features, in bytes; the last is the word up to that length.
 PREFIXES = (4, 5, 6, 7, 8, 12)
 BUCKETS = 1 << 18
+#: The feature of all words that have a mark; ``BUCKETS`` itself stands for no feature.
+MARKED = BUCKETS + 1
 
 _LETTER = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 _BLOCK = 256
@@ -90,13 +97,17 @@ def _products(steps: np.ndarray) -> np.ndarray:
 class SpanTagger:
     """Weights of the field: one per feature for the toxic state, and a matrix of transitions."""
 
-    def __init__(self):
-        self.weights = np.zeros(BUCKETS + 1)
+    def __init__(self, marks: np.ndarray):
+        self.marks, self.weights = marks, np.zeros(BUCKETS + 2)
         self.moves = np.array([[0.98, 0.02], [0.8, 0.2]])
         self.bias, self.scale = -4.0, np.array([0.0, 0.0, 0.0])
 
+    def marked(self, words: Words) -> np.ndarray:
+        return self.marks[words.features].any(1)
+
     def _steps(self, words: Words) -> np.ndarray:
-        odds = np.exp(np.clip(self.bias + self.weights[words.features].sum(1), -12, 12))
+        evidence = self.weights[words.features].sum(1) + self.weights[MARKED] * self.marked(words)
+        odds = np.exp(np.clip(self.bias + evidence, -12, 12))
         steps = np.repeat(self.moves.reshape(4, 1), len(odds), axis=1)
         first = words.bounds[:-1][np.diff(words.bounds) > 0]
         steps[2:, first] = steps[:2, first]  # a text starts as if after a clean word, whatever came before
@@ -115,8 +126,13 @@ class SpanTagger:
         return both[1] / both.sum(0)
 
     def fit(self, words: Words, tags: np.ndarray, rounds: int = 40, rate: float = 0.5, decay: float = 1e-3) -> SpanTagger:
-        """Follow the likelihood's gradient: observed minus expected toxic words for every feature."""
-        squares, bias_square = np.full(BUCKETS + 1, 1e-3), 1e-3
+        """Follow the likelihood's gradient: observed minus expected toxic words for every feature.
+
+        The weight of having a mark comes first, from as many rounds of its own; the other features then
+        hold only what sets a word apart from others with a mark.
+        """
+        squares, bias_square = np.full(BUCKETS + 2, 1e-3), 1e-3
+        marked = self.marked(words)
         after = np.zeros(len(tags), bool)
         after[1:] = tags[:-1]
         after[words.bounds[:-1][np.diff(words.bounds) > 0]] = False
@@ -125,9 +141,12 @@ class SpanTagger:
             share = (rows.sum() + 1) / (len(rows) + 20)
             self.moves[state] = 1 - share, share
         self.bias = 0.0
-        for _ in range(rounds):
+        for i in range(-rounds, rounds):
             missing = tags - self.marginals(words)
-            gradient = np.bincount(words.features.ravel(), np.repeat(missing, words.features.shape[1]), BUCKETS + 1)
+            gradient = np.zeros(BUCKETS + 2)
+            if i >= 0:
+                gradient += np.bincount(words.features.ravel(), np.repeat(missing, words.features.shape[1]), BUCKETS + 2)
+            gradient[MARKED] = missing[marked].sum()
             gradient -= decay * self.weights * len(PREFIXES)
             gradient[BUCKETS] = 0
             squares += gradient**2
@@ -158,19 +177,30 @@ class SpanTagger:
         return 1 / (1 + np.exp(-np.clip(summary @ self.scale, -30, 30)))
 
 
-def tag_words(words: Words, toxic: np.ndarray, least_documents: int = 4, least_odds: float = 15.0) -> np.ndarray:
-    """Label words where only whole documents have labels.
+def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many clean and toxic documents of a task hold each feature; ``MARKED`` counts the documents."""
+    held = np.zeros((2, BUCKETS + 2), np.int64)
+    for batch in batches:
+        for start in range(0, len(batch), 1024):
+            part = batch.slice(start, 1024)
+            words = Words(part.column("text").to_pylist())
+            for label, a, b in zip(part.column("label").to_pylist(), words.bounds, words.bounds[1:], strict=False):
+                held[label, words.features[a:b]] += 1  # adds 1 to a feature however often it is listed
+                held[label, MARKED] += 1
+    at = np.flatnonzero(held.any(0))
+    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(held[0, at]), pa.array(held[1, at])], names=["feature", "clean", "toxic"])
+
+
+def toxic_marks(held: np.ndarray, least_documents: int = 4, least_odds: float = 15.0) -> np.ndarray:
+    """The features that tell toxic words, from the numbers of clean and toxic documents that hold each.
 
-    A word of a toxic document is toxic if it or a beginning of it is found in ``least_documents``
-    toxic documents or more, and there ``least_odds`` times as often as in clean ones.
+    They are found in ``least_documents`` toxic documents or more, and there ``least_odds`` times as
+    often as in clean ones.
     """
-    document = np.repeat(np.arange(len(toxic)), np.diff(words.bounds))
-    holder, feature = np.divmod(np.unique(document[:, None] * (BUCKETS + 1) + words.features.astype(np.int64)), BUCKETS + 1)
-    held = [np.bincount(feature[toxic[holder] == label], minlength=BUCKETS + 1) for label in (False, True)]
-    odds = (held[1] / max(toxic.sum(), 1)) / ((held[0] + 0.5) / max((~toxic).sum(), 1))
-    marks = (held[1] >= least_documents) & (odds >= least_odds)
-    marks[BUCKETS] = False
-    return marks[words.features].any(1) & toxic[document]
+    clean, toxic = np.maximum(held[:, MARKED], 1)
+    marks = (held[1] >= least_documents) & (held[1] / toxic >= least_odds * (held[0] + 0.5) / clean)
+    marks[BUCKETS:] = False
+    return marks
 
 
 def _spans(text: str, words: Words, row: int, toxic: np.ndarray) -> list[dict]:
@@ -199,26 +229,33 @@ def _spans(text: str, words: Words, row: int, toxic: np.ndarray) -> list[dict]:
 def score_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED) -> DataFrame:
     """Score every whole text of ``docs(doc_id, text)``: ``doc_id``, ``score`` and the offending ``spans``.
 
-    ``labels(doc_id, label)`` marks documents with 1 (toxic) or 0; ``tag_words`` turns them into
-    labelled words.  At most ``most_labelled`` documents of each label, of ``LONGEST_LABELLED`` bytes
-    or less, are fitted on.  ``spans`` holds ``start`` and ``end`` (exclusive) in characters.
+    ``labels(doc_id, label)`` marks documents with 1 (toxic) or 0.  Which words are toxic is counted over
+    all of them; the field is fitted on at most ``most_labelled`` documents of each label, of
+    ``LONGEST_LABELLED`` bytes or less.  ``spans`` holds ``start`` and ``end`` (exclusive) in characters.
 
     Null and empty texts have no spans and the score of a text without words.  Rows that repeat an
-    id are scored one by one; other columns are ignored.  Without labels of both kinds, every
-    score is 0.5.
+    id are scored one by one; other columns are ignored.  An id with several labels counts with the
+    smallest.  Without labels of both kinds, every score is 0.5.
     """
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    shares = {r["label"]: r["n"] for r in labels.filter("label is not null").groupBy("label").agg(F.count("*").alias("n")).collect()}
-    sample = F.broadcast(sample_ids(labels, most_labelled))
-    short = texts.filter(F.octet_length("text") <= LONGEST_LABELLED)
-    rows = short.join(sample, "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").toPandas()
-    tagger = SpanTagger()
+    known = labels.filter("doc_id is not null and label is not null").groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
+    known, _ = checked_broadcast(stored(known, "toxicity-labels"))
+    labelled = texts.filter("text is not null").join(known, "doc_id")
+    counts = labelled.select("text", "label").mapInArrow(_document_counts, "feature long, clean long, toxic long")
+    counts = counts.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
+    held = np.zeros((2, BUCKETS + 2), np.int64)
+    held[:, counts["feature"].to_numpy()] = counts["clean"].to_numpy(), counts["toxic"].to_numpy()
+
+    short = labelled.filter(F.octet_length("text") <= LONGEST_LABELLED)
+    sample = sample_ids(stored(short.select("doc_id", "label"), "toxicity-sample"), most_labelled)
+    rows = short.join(F.broadcast(sample.select("doc_id")), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").toPandas()
+    tagger = SpanTagger(toxic_marks(held))
     if rows["label"].nunique() == 2:
         words, toxic = Words(rows["text"].tolist()), rows["label"].to_numpy() == 1
-        tagger.fit(words, tag_words(words, toxic))
-        weight = np.where(toxic, shares[1] / toxic.sum(), shares[0] / (~toxic).sum())
+        tagger.fit(words, tagger.marked(words) & np.repeat(toxic, np.diff(words.bounds)))
+        weight = np.where(toxic, held[1, MARKED] / toxic.sum(), held[0, MARKED] / (~toxic).sum())
         tagger.calibrate(tagger.summary(words, tagger.marginals(words)), toxic.astype(float), weight / weight.mean())
     else:
         tagger.scale = np.zeros(4)

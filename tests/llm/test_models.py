@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from logmill.llm import language, neighbours, quality, toxicity, warc
+from logmill.llm.labelled import sample_ids
 
 SYLLABLES = {"xx": ["ka", "to", "mi", "ren"], "yy": ["sch", "ung", "ber", "ein"], "zz": ["eau", "oi", "que", "lle"]}
 
@@ -49,6 +50,23 @@ def test_toxic_words_and_spans(spark):
     assert found[1000].spans == [] and found[1001].score == found[1000].score < 0.5
 
 
+def test_toxic_words_that_the_fitted_documents_lack(spark):
+    rng = random.Random(4)
+    labels = spark.createDataFrame([(i, int(i % 2 == 0)) for i in range(300)], "doc_id long, label int")
+    rare = set(range(0, 400, 10)) - {r.doc_id for r in sample_ids(labels, 10).collect()}
+    rows = []
+    for i in range(400):
+        words = _text(rng).split()
+        if i % 2 == 0:
+            words[40:43] = ["grimspit" if i in rare else "vileword"] * 3
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in toxicity.score_toxicity(docs, labels, most_labelled=10).collect()}
+    for i in range(300, 400):
+        text = rows[i][1]
+        assert [text[s.start : s.end] for s in found[i]] == ([" ".join(text.split()[40:43])] if i % 2 == 0 else [])
+
+
 def test_blocked_products_equal_a_plain_loop():
     steps, v = np.random.default_rng(0).random((4, 700)), np.array([0.5, 0.5])
     found = toxicity._products(steps)
