@@ -41,16 +41,16 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class _Items:
     """Benchmark items, indexed by shingle and by the blocks of their fingerprints."""
 
-    def __init__(self, ids: list, texts: list, words: int):
+    def __init__(self, ids: list, texts: list, words: int, shared: tuple[np.ndarray, np.ndarray]):
         hashes, bounds = _word_hashes(pa.array(texts, pa.large_string()))
         rows = [i for i in range(len(ids)) if bounds[i + 1] - bounds[i] >= words]
         self.words, self.ids = words, [ids[i] for i in rows]
         self.sizes = np.array([bounds[i + 1] - bounds[i] for i in rows], np.int64)
         lists = [shingles(hashes[bounds[i] : bounds[i + 1]], words) for i in rows]
-        every = np.concatenate([np.unique(x) for x in lists]) if lists else np.empty(0, np.uint64)
-        self.known, held = np.unique(every, return_counts=True)
-        self.weights = 1 / held  # what many items share says little about any one of them
+        self.shared, self.holders = shared
         self.sets = [np.unique(x) for x in lists]
+        self.known = np.unique(np.concatenate(self.sets)) if lists else np.empty(0, np.uint64)
+        self.totals = [self.weigh(s).sum() for s in self.sets]
         self.fingerprints = np.array([self.fingerprint(s) for s in self.sets], np.uint64)
         # Where each shingle stands in items, as (place, size of the item), in the order of `known`.
         at = np.concatenate([np.searchsorted(self.known, x) for x in lists]) if lists else np.empty(0, np.int64)
@@ -68,12 +68,28 @@ class _Items:
         return self.known[np.minimum(np.searchsorted(self.known, items), len(self.known) - 1)] == items
 
     def weigh(self, items: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.known, items), len(self.known) - 1)
-        return np.where(self.known[at] == items, self.weights[at], 1.0)
+        """1 over the number of items that hold a shingle: what many share says little about any one of them."""
+        if not len(self.shared):
+            return np.ones(len(items))
+        at = np.minimum(np.searchsorted(self.shared, items), len(self.shared) - 1)
+        return np.where(self.shared[at] == items, 1 / self.holders[at], 1.0)
 
     def fingerprint(self, items: np.ndarray) -> np.uint64:
+        """The SimHash of a set; shingles that no item holds weigh no more than the others do on average."""
+        weights, known = self.weigh(items), self.holds(items)
+        weights[~known] = np.minimum(weights[~known], weights[known].mean())
         signs = ((items[:, None] >> _BITS) & np.uint64(1)).astype(np.float64) * 2 - 1
-        return np.bitwise_or.reduce(np.where(self.weigh(items) @ signs > 0, np.uint64(1) << _BITS, np.uint64(0)))
+        return np.bitwise_or.reduce(np.where(weights @ signs > 0, np.uint64(1) << _BITS, np.uint64(0)))
+
+    def similarity(self, window: np.ndarray, i: int) -> float:
+        """Shared weight over joint weight of a window and an item.
+
+        A shingle that the item lacks weighs no more than the item's own do on average: else one changed
+        word would outweigh a passage that several items have.
+        """
+        own = np.isin(window, self.sets[i], assume_unique=True)
+        foreign = np.minimum(self.weigh(window[~own]), self.totals[i] / len(self.sets[i])).sum()
+        return float(self.weigh(window[own]).sum() / (self.totals[i] + foreign))
 
     def within_radius(self, fingerprint: np.uint64) -> np.ndarray:
         """Every item whose fingerprint lies within the radius."""
@@ -115,10 +131,9 @@ def _search(items: _Items, similarity: float, batches: Iterator[pa.RecordBatch])
                 window = np.unique(all_shingles[start : start + size - items.words + 1])
                 near = items.within_radius(items.fingerprint(window))
                 for i in near[items.sizes[near] == size]:
-                    shared = items.weigh(np.intersect1d(window, items.sets[i], assume_unique=True)).sum()
-                    score = shared / (items.weigh(window).sum() + items.weigh(items.sets[i]).sum() - shared)
+                    score = items.similarity(window, i)
                     if score >= similarity and score > best.get(i, (0,))[0]:
-                        best[i] = (float(score), int(start), int(size))
+                        best[i] = (score, int(start), int(size))
             doc_id = batch.column("doc_id")[row].as_py()
             out += [(doc_id, items.ids[i], *found) for i, found in sorted(best.items())]
         columns = zip(*out, strict=True) if out else [[]] * 5
@@ -127,6 +142,24 @@ def _search(items: _Items, similarity: float, batches: Iterator[pa.RecordBatch])
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
 
+def _shared_shingles(benchmark: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that several different texts of the whole benchmark hold, sorted, and how many do."""
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, bounds = _word_hashes(batch.column("text"))
+            for a, b in zip(bounds, bounds[1:], strict=False):
+                if b - a >= words:
+                    found = np.unique(shingles(hashes[a:b], words))
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["shingle"])
+
+    texts = benchmark.select("text").filter("text is not null").distinct()
+    counts = texts.mapInArrow(held, "shingle long").groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1").toArrow()
+    found = counts["shingle"].to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(found)
+    return found[order], counts["n"].to_numpy()[order]
+
+
 def _passes(benchmark: DataFrame) -> Iterator[tuple[list, list]]:
     """The benchmark in parts of about ``PASS_BYTES`` of text, one at a time."""
     ids, texts, size = [], [], 0
@@ -147,7 +180,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, words: int = 5, si
     ``similarity`` (shared weight over joint weight) with a window as long as the item:
     ``doc_id``, ``item_id``, ``similarity``, and the window with the best one as ``first_word``
     (from 0) and ``n_words``.  Words are runs of letters and digits, in lower case.  A shingle
-    weighs 1 over the number of items that hold it.
+    weighs 1 over the number of different texts in the benchmark that hold it, and one that the
+    item lacks no more than the item's own do on average.
 
     Null and empty texts have no passages.  Items of fewer than ``words`` words tell no
     leak from chance and are not searched for.  Of rows that repeat a document's or an item's
@@ -158,9 +192,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, words: int = 5, si
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id long, item_id long, similarity double, first_word long, n_words long"
-    found = None
+    found, shared = None, _shared_shingles(benchmark, words)
     for ids, texts in _passes(benchmark):
-        items = spark.sparkContext.broadcast(_Items(ids, texts, words))
+        items = spark.sparkContext.broadcast(_Items(ids, texts, words, shared))
         part = docs.mapInArrow(lambda batches, items=items: _search(items.value, similarity, batches), schema)
         found = part if found is None else found.union(part)
     rest = F.struct("similarity", -F.col("first_word"), "first_word", "n_words")

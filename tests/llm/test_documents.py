@@ -150,6 +150,21 @@ def test_benchmark_passages(spark):
     assert decontamination.benchmark_passages(documents, benchmark.limit(0)).count() == 0
 
 
+def test_changed_passages_of_repeated_and_overlapping_items(spark, monkeypatch):
+    rng = random.Random(8)
+    item, passage = _words(rng, 50), _words(rng, 100)
+    items = [item, item, *([*passage, *_words(rng, 6)] for _ in range(5))]
+    docs = [(i, " ".join([*x[:30], "other", *x[31:]])) for i, x in enumerate((item, items[2]))]
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    documents = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in decontamination.benchmark_passages(documents, benchmark).collect()}
+    assert {(0, 0), (0, 1), (1, 2)} <= found.keys()
+    assert found[0, 0] == found[0, 1] == pytest.approx(41 / 51)
+    monkeypatch.setattr(decontamination, "PASS_BYTES", 1)
+    again = decontamination.benchmark_passages(documents, benchmark).collect()
+    assert {(r.doc_id, r.item_id): r.similarity for r in again} == found
+
+
 def test_targets_and_routes():
     targets = mixing.share_targets({"b": 10, "a": 1000, None: 100}, (5, 2, 1))
     assert targets["b"] == 30
