@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.llm import decontamination, language, line_dedup, mixing, near_duplicates, neighbours, quality, secrets, toxicity, warc
+from logmill.llm import decontamination, divergence, language, line_dedup, mixing, near_duplicates, neighbours, quality, secrets, templates, toxicity, warc
 from logmill.llm.labelled import fold
 from logmill.plans.tables import table
 from logmill.session import run_dir
@@ -94,3 +94,13 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document, by pattern and by learnt format."""
     return secrets.find_secrets(table(spark, tables_dir, "documents"))
+
+
+def differing_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the 50 words that mark each source."""
+    return divergence.source_divergence(table(spark, tables_dir, "documents"))
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    return templates.extract_main_text(table(spark, tables_dir, "pages"))
