@@ -98,7 +98,9 @@ def bloom_filter_merge(
     users = parse_user_lines(user_lines(spark, tables_dir), keep=["file", "name", "state"])[0]
     members = users.filter(_in_state(MEMBER_STATE))
     per_file = bloom_build(members, "name", num_bits, num_hashes, hash, group_by=["file"])
-    merged = bloom_merge(per_file, how="union", group_col="file")
+    # A filter without members, so that there is one to merge even if no file has any.
+    empty = bloom_build(members.limit(0), "name", num_bits, num_hashes, hash).withColumn("file", F.lit(""))
+    merged = bloom_merge(per_file.unionByName(empty), how="union", group_col="file")
     save_bloom(merged, out, mode="overwrite")
     return load_bloom(spark, out)
 

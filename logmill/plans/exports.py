@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.operators.cells import explode_cells, latest_visible
-from logmill.plans.tables import page_export
+from logmill.plans.common import output_dirs, write_quarantine
+from logmill.plans.tables import page_export, page_export_files
 from logmill.session import run_dir
+from logmill.sources.container import DEFAULT_PIECE_BYTES, cut_files, decode_pieces, split_decoded_files
 from logmill.sources.sequence import read_sequence_file, write_sequence_file
+from logmill.sources.table_export import load_export_files
 
 # Every cell of every exported row.
 EXPORTED_CELLS_SQL = """SELECT row_key, c.family, c.qualifier, c.ts, c.cell_type, c.value
@@ -91,3 +95,44 @@ def sequence_file_round_trip(
     out = out_dir or f"{run_dir(spark, 'sequence_file_round_trip')}/rows"
     write_sequence_file(page_export(spark, tables_dir), out)
     return read_sequence_file(spark, out, min_splits)
+
+
+def export_files_load_job(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    quarantine_dir: str | None = None,
+    piece_bytes: int = DEFAULT_PIECE_BYTES,
+) -> DataFrame:
+    """Load the page store's export files into one table of cells, deletes and old versions included.
+
+    The header of a file tells how it is compressed.  Large files are cut at sync markers and decoded by
+    several tasks.  A file that can't be read to its end gives no cells; it is quarantined with its
+    path and error.  Returns ``path`` and the cell's columns from the new folder ``out_dir``.
+    """
+    out, quarantine = output_dirs(spark, "export_files_load_job", out_dir, quarantine_dir)
+    cells, bad = split_decoded_files(load_export_files(page_export_files(spark, tables_dir), piece_bytes), out)
+    write_quarantine(bad, quarantine)
+    return cells
+
+
+def container_file_records(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    quarantine_dir: str | None = None,
+    piece_bytes: int = DEFAULT_PIECE_BYTES,
+) -> DataFrame:
+    """The raw keys and values of container files, whatever their record classes and compression.
+
+    Returns ``path, key_class, value_class, key, value`` from the new folder ``out_dir``; files that can't be
+    read to their end are quarantined whole, with path and error.
+    """
+    out, quarantine = output_dirs(spark, "container_file_records", out_dir, quarantine_dir)
+    fields = pa.schema([("key_class", pa.string()), ("value_class", pa.string()), ("key", pa.binary()), ("value", pa.binary())])
+    schema = "key_class STRING, value_class STRING, key BINARY, value BINARY"
+    pieces = cut_files(page_export_files(spark, tables_dir), piece_bytes)
+    decoded = decode_pieces(pieces, fields, lambda header, key, value: [(header.key_class, header.value_class, key, value)], schema)
+    records, bad = split_decoded_files(decoded, out)
+    write_quarantine(bad, quarantine)
+    return records

@@ -146,6 +146,8 @@ def total_sort_job(
         "part"
     ).mode("errorifexists").text(out)
     lines = spark.read.text(out)
+    if "part" not in lines.columns:  # no rows, so no folder of a part
+        lines = lines.withColumn("part", F.lit(0))
     parts = F.split(F.col("value"), "\t", 2)
     return lines.select(
         F.col("part").cast("int").alias("part"),

@@ -30,6 +30,11 @@ def page_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "page_export")
 
 
+def page_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export files of the page table: ``path, modification_time, length, content``."""
+    return table(spark, tables_dir, "page_export_files")
+
+
 def log_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived log files: ``path, modification_time, length, content``."""
     return table(spark, tables_dir, "log_archives")

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logmill.session import require_new, ship_package
+from logmill.session import make_folder, require_new, ship_package
 from logmill.sources.codecs import CompressingWriter
 
 WRITTEN_SCHEMA = "path STRING, lines BIGINT, bytes BIGINT"
@@ -70,5 +70,6 @@ def write_compressed_files(df: DataFrame, out_dir: str, codec: str, line_col: st
     """
     ship_package(df.sparkSession)
     require_new(df.sparkSession, out_dir)
+    make_folder(df.sparkSession, out_dir)  # it can be read even if no task has a line to write
     uri = out_dir if "://" in out_dir else f"file://{out_dir}"
     return df.select(F.col(line_col).cast("string")).mapInArrow(_writer(uri, codec, suffix), WRITTEN_SCHEMA)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logmill.session import ship_package
+from logmill.session import make_folder, require_new, ship_package
 from logmill.sources.cellcodec import decode_result, encode_result
 
 CELLS_SCHEMA = (
@@ -36,6 +36,10 @@ def _decode(pair) -> tuple[bytes, list[tuple[bytes, bytes, int, str, bytes]]]:
 def write_sequence_file(rows: DataFrame, path: str) -> None:
     """Write ``row_key, cells`` rows as SequenceFile records, one file per partition."""
     ship_package(rows.sparkSession)
+    if rows.isEmpty():  # the writer takes the record classes from the first row
+        require_new(rows.sparkSession, path)
+        make_folder(rows.sparkSession, path)
+        return
     rows.select("row_key", "cells").rdd.map(_encode).saveAsSequenceFile(path)
 
 

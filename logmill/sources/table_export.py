@@ -1,14 +1,7 @@
 """Wide-column table exports: SequenceFiles of row keys and row results, read as cells.
 
-An export file is a Hadoop SequenceFile (version 6, uncompressed records):
-
-* header: ``SEQ``, the version byte 6, the key and value class names as Hadoop
-  ``Text`` (variable-length size, then UTF-8), a record-compression flag and a
-  block-compression flag (one byte each), the metadata (a 4-byte big-endian
-  count of ``Text`` pairs), and a 16-byte sync marker;
-* records: a 4-byte big-endian record length, a 4-byte key length, the key and
-  the value.  A length of -1 instead announces the sync marker, which writers
-  repeat every few KB so that readers can start anywhere;
+An export file is a container file (see :mod:`logmill.sources.container`), compressed or not:
+
 * key: the row key as a 4-byte big-endian length and its bytes;
 * value: the row result as a protobuf message, preceded by its varint length;
   see :mod:`logmill.sources.cellcodec`.
@@ -18,7 +11,8 @@ ranges read by separate tasks.  A task skips to the first sync marker after
 its start and reads every record that begins before its end, plus those up to
 the next sync marker, so each record is read exactly once wherever the ranges
 fall.  :func:`write_table_export` writes the same layout, one file per
-partition.  Files with compressed records are rejected.
+partition, uncompressed.  :func:`load_export_files` reads files held in a table and
+sets damaged ones aside.
 """
 
 from __future__ import annotations
@@ -27,7 +21,6 @@ import hashlib
 import io
 import struct
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs as pafs
@@ -38,6 +31,17 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from logmill.session import ship_package
 from logmill.sources.cellcodec import _read_varint, _varint, decode_result, encode_result
+from logmill.sources.container import (
+    DEFAULT_PIECE_BYTES,
+    SYNC_SIZE,
+    ContainerError,
+    Header,
+    cut_files,
+    decode_pieces,
+    read_header,
+    records_from,
+    write_text,
+)
 
 # Class names an export file's header carries for its keys and values.
 KEY_CLASS = "org.apache.hadoop.hbase.io.ImmutableBytesWritable"
@@ -45,7 +49,6 @@ VALUE_CLASS = "org.apache.hadoop.hbase.client.Result"
 
 CELL_SCHEMA = "row_key BINARY, family BINARY, qualifier BINARY, ts BIGINT, cell_type STRING, value BINARY"
 SOURCE_NAME = "logmill_table_export"
-SYNC_SIZE = 16
 SYNC_INTERVAL = 100 * SYNC_SIZE
 DEFAULT_SPLIT_BYTES = 32 * 1024 * 1024
 
@@ -61,94 +64,15 @@ _ARROW_CELLS = pa.schema(
 )
 
 
-class ExportFormatError(ValueError):
-    """A file that is not an uncompressed export SequenceFile."""
-
-
-# ---------------------------------------------------------------------------
-# Hadoop variable-length integers and Text
-# ---------------------------------------------------------------------------
-
-
-def _write_vlong(value: int) -> bytes:
-    if -112 <= value <= 127:
-        return struct.pack(">b", value)
-    length = -112
-    if value < 0:
-        value = ~value
-        length = -120
-    tmp = value
-    while tmp:
-        tmp >>= 8
-        length -= 1
-    n = (-(length + 120)) if length < -120 else (-(length + 112))
-    return struct.pack(">b", length) + value.to_bytes(n, "big")
-
-
-def _read_vlong(stream: io.BufferedIOBase) -> int:
-    first = struct.unpack(">b", _read_exact(stream, 1))[0]
-    if first >= -112:
-        return first
-    negative = first < -120
-    n = (-119 - first) if negative else (-111 - first)
-    value = int.from_bytes(_read_exact(stream, n - 1), "big")
-    return ~value if negative else value
-
-
-def _write_text(text: str) -> bytes:
-    data = text.encode("utf-8")
-    return _write_vlong(len(data)) + data
-
-
-def _read_text(stream: io.BufferedIOBase) -> str:
-    return _read_exact(stream, _read_vlong(stream)).decode("utf-8")
-
-
-def _read_exact(stream: io.BufferedIOBase, n: int) -> bytes:
-    data = stream.read(n)
-    if len(data) != n:
-        raise EOFError("unexpected end of file")
-    return data
-
-
-# ---------------------------------------------------------------------------
-# Header and records
-# ---------------------------------------------------------------------------
-
-
-@dataclass
-class ExportHeader:
-    key_class: str
-    value_class: str
-    sync: bytes
-    end: int
-
-
-def read_header(stream: io.BufferedIOBase) -> ExportHeader:
-    """Parse a SequenceFile header positioned at offset 0; reject compressed files."""
-    magic = stream.read(4)
-    if magic[:3] != b"SEQ" or len(magic) < 4:
-        raise ExportFormatError("not a SequenceFile")
-    if magic[3] != 6:
-        raise ExportFormatError(f"unsupported SequenceFile version {magic[3]}")
-    key_class = _read_text(stream)
-    value_class = _read_text(stream)
-    compressed, block_compressed = _read_exact(stream, 2)
-    if compressed or block_compressed:
-        raise ExportFormatError("compressed SequenceFiles are not supported")
-    (pairs,) = struct.unpack(">i", _read_exact(stream, 4))
-    for _ in range(pairs * 2):
-        _read_text(stream)
-    sync = _read_exact(stream, SYNC_SIZE)
-    return ExportHeader(key_class, value_class, sync, stream.tell())
+ExportFormatError = ContainerError
 
 
 def encode_header(sync: bytes) -> bytes:
     """Header of an uncompressed export file with the given 16-byte sync marker."""
     return (
         b"SEQ\x06"
-        + _write_text(KEY_CLASS)
-        + _write_text(VALUE_CLASS)
+        + write_text(KEY_CLASS)
+        + write_text(VALUE_CLASS)
         + b"\x00\x00"
         + struct.pack(">i", 0)
         + sync
@@ -175,7 +99,7 @@ def _decode_key(key: bytes) -> bytes:
     return key[4 : 4 + size]
 
 
-def iter_records(stream: io.BufferedIOBase, header: ExportHeader, start: int, end: int) -> Iterator[tuple[bytes, bytes]]:
+def iter_records(stream: io.BufferedIOBase, header: Header, start: int, end: int) -> Iterator[tuple[bytes, bytes]]:
     """Records ``(key, value)`` of the split ``[start, end)``, each read by exactly one split.
 
     Sync points are the end of the header and the offset of every sync marker.  A split
@@ -185,34 +109,16 @@ def iter_records(stream: io.BufferedIOBase, header: ExportHeader, start: int, en
     """
     if start <= header.end:
         point = header.end
-        stream.seek(header.end)
+        stream.seek(point)
     else:
         stream.seek(start)
         point = _seek_sync(stream, header.sync)
-        if point is None:
-            return
-    if point >= end:
-        return
-    while True:
-        pos = stream.tell()
-        head = stream.read(4)
-        if len(head) < 4:
-            return
-        (length,) = struct.unpack(">i", head)
-        if length == -1:
-            if _read_exact(stream, SYNC_SIZE) != header.sync:
-                raise ExportFormatError(f"bad sync marker at {pos}")
-            if pos >= end:
-                return
-            continue
-        (key_length,) = struct.unpack(">i", _read_exact(stream, 4))
-        key = _read_exact(stream, key_length)
-        value = _read_exact(stream, length - key_length)
-        yield key, value
+    if point is not None and point < end:
+        yield from records_from(stream, header, end)
 
 
 def _seek_sync(stream: io.BufferedIOBase, sync: bytes) -> int | None:
-    """Offset of the next sync marker at or after the position (then positioned past it)."""
+    """Offset of the next sync marker at or after the position, which then moves there."""
     marker = b"\xff\xff\xff\xff" + sync
     base = stream.tell()
     carry = b""
@@ -224,7 +130,7 @@ def _seek_sync(stream: io.BufferedIOBase, sync: bytes) -> int | None:
         found = data.find(marker)
         if found >= 0:
             offset = base - len(carry) + found
-            stream.seek(offset + len(marker))
+            stream.seek(offset)
             return offset
         carry = data[-(len(marker) - 1) :]
         base += len(chunk)
@@ -318,6 +224,20 @@ def read_table_export(spark: SparkSession, path: str, split_bytes: int = DEFAULT
     return spark.read.format(SOURCE_NAME).option("splitBytes", str(split_bytes)).load(path)
 
 
+def _cells(header: Header, key: bytes, value: bytes) -> list[tuple]:
+    row_key = _decode_key(key)
+    return [(row_key, *cell) for _row, *cell in _decode_value(value)]
+
+
+def load_export_files(files: DataFrame, piece_bytes: int = DEFAULT_PIECE_BYTES) -> DataFrame:
+    """Cells of the export files in ``files(path, content)``: ``path``, the cell's columns, and ``error``.
+
+    ``error`` is null but for one row for each piece that can't be read; then the other rows
+    of its file don't count (see :func:`logmill.sources.container.split_decoded_files`).
+    """
+    return decode_pieces(cut_files(files, piece_bytes), _ARROW_CELLS, _cells, CELL_SCHEMA)
+
+
 # ---------------------------------------------------------------------------
 # Writer
 # ---------------------------------------------------------------------------

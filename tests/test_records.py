@@ -74,7 +74,7 @@ def test_activity_lines_keep_tokens_verbatim(spark):
 
 def test_strict_mode_fails_on_an_invalid_line(spark):
     valid, _ = parse_user_lines(lines_df(spark, ["ada 31 CA", "ada x CA"]), strict=True)
-    with pytest.raises(Exception, match="invalid user line"):
+    with pytest.raises(Exception, match="invalid lines, listed in"):
         valid.count()
 
 
@@ -130,7 +130,7 @@ def test_reading_user_and_log_files(spark, scratch_dir):
 
 
 def test_strict_loading_fails_on_the_landed_dirt(spark, scratch_dir):
-    with pytest.raises(Exception, match="invalid user line"):
+    with pytest.raises(Exception, match="invalid lines, listed in"):
         records.load_user_records(spark, tables_dir("odd"), quarantine_dir=f"{scratch_dir}/q", strict=True).count()
 
 

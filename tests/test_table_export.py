@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import io
-import struct
 
 import pytest
 from conftest import rows_of, tables_dir
 
+from logmill.sources.container import read_vlong, write_text, write_vlong
 from logmill.sources.table_export import (
     ExportFormatError,
-    _read_vlong,
-    _write_vlong,
     encode_header,
     encode_record,
     export_cells,
@@ -24,7 +22,7 @@ from logmill.sources.table_export import (
 
 @pytest.mark.parametrize("value", [0, 1, -1, 127, -112, 128, -113, 300, -300, 2**31, -(2**40), 2**62])
 def test_variable_length_integers_round_trip(value):
-    assert _read_vlong(io.BytesIO(_write_vlong(value))) == value
+    assert read_vlong(io.BytesIO(write_vlong(value))) == value
 
 
 def test_records_are_read_once_whatever_the_split_points():
@@ -49,13 +47,13 @@ def test_records_are_read_once_whatever_the_split_points():
         assert got == keys, split
 
 
-def test_compressed_or_foreign_files_are_rejected():
-    with pytest.raises(ExportFormatError):
+def test_foreign_files_and_unknown_codecs_are_rejected():
+    with pytest.raises(ExportFormatError, match="not a container file"):
         read_header(io.BytesIO(b"PAR1...."))
-    header = bytearray(encode_header(bytes(16)))
-    compressed = header[:4] + header[4:].replace(b"\x00\x00" + struct.pack(">i", 0), b"\x01\x00" + struct.pack(">i", 0), 1)
-    with pytest.raises(ExportFormatError):
-        read_header(io.BytesIO(bytes(compressed)))
+    plain = encode_header(bytes(16))
+    unknown = plain[:-22] + b"\x01\x00" + write_text("org.example.UnknownCodec") + plain[-20:]
+    with pytest.raises(ExportFormatError, match="UnknownCodec"):
+        read_header(io.BytesIO(unknown))
 
 
 @pytest.mark.parametrize("split_bytes", [1 << 30, 4096, 333])
