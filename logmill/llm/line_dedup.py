@@ -4,7 +4,8 @@ A deletion-neighbourhood join finds the repeats.  Two lines lie within one edit
 dropped or replaced) exactly if, at one place, deleting at most one word from each leaves the same words.
 So every line yields a key for each place, with the word there and without it, and lines meet where keys
 are equal.  A key adds up hashes of the words before its place, counted from the start, and of those after it,
-counted from the end, so running sums give all keys of a line at once.
+counted from the end, so running sums give all keys of a line at once, in time that
+grows with the line's length.
 
 Most lines have no such partner.  They are set aside first: within one edit, two lines share the
 first or the last half of their words, so only lines that share a half emit variants.  Groups with a
@@ -43,20 +44,20 @@ def _half_keys(words: Column, n: Column) -> Column:
 
 
 def _variants(words: DataFrame) -> DataFrame:
-    """``(at, place, length, sum)``: every line with and without the word at each place."""
-
-    def bounded(*values: Column) -> Column:  # below 2^40, so that no sum of them overflows
-        return F.shiftrightunsigned(F.xxhash64(*values), 24)
+    """``(at, place, length, sum)``: every line with and without the word at each place.
 
+    Sums are exclusive ors, so the words after a place are those of the line less those up to it.
+    """
     n = F.size("words")
     placed = words.select("at", n.alias("n"), F.posexplode(F.concat("words", F.array(F.lit("")))).alias("place", "word"))
-    line = Window.partitionBy("at").orderBy("place")
-    before = F.sum(bounded(F.col("word"), F.col("place"))).over(line.rowsBetween(Window.unboundedPreceding, -1))
-    from_end = bounded(F.lit(0), F.col("word"), F.col("n") - F.col("place"))
-    after = F.sum(from_end).over(line.rowsBetween(1, Window.unboundedFollowing))
-    rest = F.coalesce(before, F.lit(0)) + F.coalesce(after, F.lit(0))
-    summed = placed.select("at", "n", "place", rest.alias("rest"), from_end.alias("own"))
-    whole = F.struct(F.col("n").alias("length"), (F.col("rest") + F.col("own")).alias("sum"))
+    placed = placed.withColumn("own", F.xxhash64(F.lit(0), F.col("word"), F.col("n") - F.col("place")))
+    line = Window.partitionBy("at")
+    earlier = line.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    before, passed = F.bit_xor(F.xxhash64("word", "place")).over(earlier), F.bit_xor("own").over(earlier)
+    rest = F.coalesce(before, F.lit(0)).bitwiseXOR(F.coalesce(passed, F.lit(0)))
+    rest = rest.bitwiseXOR(F.bit_xor("own").over(line)).bitwiseXOR(F.col("own"))
+    summed = placed.select("at", "n", "place", rest.alias("rest"), "own")
+    whole = F.struct(F.col("n").alias("length"), F.col("rest").bitwiseXOR(F.col("own")).alias("sum"))
     without = F.struct((F.col("n") - 1).alias("length"), F.col("rest").alias("sum"))
     # The last place stands for the end of the line: a word may be missing there, but none can go.
     both = F.when(F.col("place") < F.col("n"), F.array(whole, without)).otherwise(F.array(whole))

@@ -1,6 +1,7 @@
 """Operators over documents, compared with brute force on small rows made up for the tests."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -199,3 +200,17 @@ def test_secrets_by_pattern_and_by_learnt_format(spark):
     assert found[900].spans == "format:5:23" and found[900].n_assign == found[900].n_hex == 0
     assert found[901].spans == found[902].spans == ""
     assert found[903].spans == "assign:12:27"
+
+
+def test_very_long_lines_take_time_in_proportion(spark):
+    """Lines of many words, each a copy of the one before with one word changed; four times the words, no more than about four times the time."""
+    rng = random.Random(9)
+    seconds = []
+    for n in (25_000, 100_000):
+        words = _words(rng, n)
+        changed = [*words[: n // 3], "edited", *words[n // 3 + 1 :]]
+        docs = spark.createDataFrame([(1, " ".join(words), 0), (2, " ".join(changed), 0)], DOCS)
+        start = time.monotonic()
+        assert {r.doc_id: r.n_removed for r in line_dedup.drop_repeated_lines(docs).collect()} == {1: 0, 2: 1}
+        seconds.append(time.monotonic() - start)
+    assert seconds[1] < 8 * seconds[0]
