@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logmill.functions.text import JVM_NON_WS, TOKEN, leading_tokens, token
+from logmill.plans.common import output_dirs
 from logmill.plans.records import VALID_ACTIVITY_CTE, VALID_USERS_CTE
 from logmill.plans.tables import activity_lines, user_lines
+from logmill.session import path_exists
 from logmill.sources.records import parse_activity_lines, parse_user_lines
 
 UTC_TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
@@ -38,6 +40,22 @@ SELECT name, epoch(min(moment))::BIGINT AS session_start, epoch(max(moment))::BI
 FROM numbered GROUP BY name, session"""
 
 
+_MOMENT = f"""list_filter(list_transform(list_filter(t[4:], lambda x: regexp_full_match(x, '{UTC_TIME}')),
+    lambda x: try_strptime(x, '%Y-%m-%dT%H:%M:%SZ')), lambda x: x IS NOT NULL)[1]"""
+
+# Each distinct valid line with its landing day and event time.
+LOADED_ACTIVITY_SQL = f"""SELECT
+  TRY_CAST(nullif(regexp_extract(file, '(?:^|/)dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1), '') AS DATE) AS landing_day,
+  file, line_no, t[1] AS name, t[2] AS event, t[3] AS ip_address, {_MOMENT} AS event_time
+FROM (SELECT DISTINCT file, line_no, regexp_extract_all(line, '{TOKEN}') AS t FROM activity_lines) WHERE len(t) >= 3"""
+
+# Records of each UTC hour and event, repeated rows included.
+HOURLY_EVENTS_SQL = f"""SELECT date_trunc('hour', moment) AS hour, event, count(*) AS n_records FROM (
+  SELECT t[2] AS event, {_MOMENT} AS moment
+  FROM (SELECT regexp_extract_all(line, '{TOKEN}') AS t FROM activity_lines) WHERE len(t) >= 3
+) WHERE moment IS NOT NULL GROUP BY ALL"""
+
+
 def event_time(line: Column | str) -> Column:
     """The first token after the third that is a real UTC time such as ``2024-05-01T10:00:00Z``, else null."""
     tail = token(leading_tokens(line, 3), 3)
@@ -107,3 +125,47 @@ def activity_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return numbered.groupBy("name", "session").agg(
         F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("n_records")
     ).drop("session")
+
+
+ACTIVITY_TABLE_SCHEMA = (
+    "file STRING, line_no BIGINT, name STRING, event STRING, ip_address STRING, event_time TIMESTAMP, landing_day DATE"
+)
+ACTIVITY_TABLE_COLUMNS = ["landing_day", "file", "line_no", "name", "event", "ip_address", "event_time"]
+
+
+def landing_day(file: Column | str) -> Column:
+    """The date in the folder ``dt=YYYY-MM-DD`` of a path; null without one, or if there is no such date."""
+    return F.regexp_extract(file, r"(?:^|/)dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1).try_cast("date")
+
+
+def load_activity(lines: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
+    """Add the records of ``lines(file, line_no, line)`` to the activity table in ``table_dir``; return the table.
+
+    The table is Parquet, partitioned by landing day.  A line that it holds already, by ``file`` and
+    ``line_no``, adds nothing.  So a load can be repeated, also after one that stopped halfway.  Only the
+    days of the arriving files are read, and only their new lines are written.  Invalid lines go to the quarantine,
+    partitioned and kept free of repeats in the same way.  Two loads must not run at the same time.
+    """
+    spark = lines.sparkSession
+    key = ["file", "line_no"]
+    valid, bad = parse_activity_lines(lines.select(*key, "line"), keep=[*key, "name", "event", "ip_address", "line"])
+    valid = valid.withColumn("event_time", event_time("line")).drop("line")
+    schemas = {table_dir: ACTIVITY_TABLE_SCHEMA, quarantine_dir: "file STRING, line_no BIGINT, line STRING, reason STRING, landing_day DATE"}
+    for (path, schema), rows in zip(schemas.items(), (valid, bad), strict=True):
+        rows = rows.withColumn("landing_day", landing_day("file")).dropDuplicates(key)
+        if path_exists(spark, path):
+            # One value for each day that files landed on: a short list, which prunes the table's folders.
+            days = [r[0] for r in lines.select(landing_day("file")).distinct().collect()]
+            same_days = F.col("landing_day").isin([d for d in days if d]) | (F.col("landing_day").isNull() if None in days else F.lit(False))
+            known = spark.read.schema(schema).parquet(path).filter(same_days).select(*key)
+            rows = rows.join(known, key, "left_anti")
+        rows.hint("rebalance", "landing_day").write.mode("append").partitionBy("landing_day").parquet(path)
+    return spark.read.schema(ACTIVITY_TABLE_SCHEMA).parquet(table_dir).select(*ACTIVITY_TABLE_COLUMNS)
+
+
+def activity_table_load_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, quarantine_dir: str | None = None
+) -> DataFrame:
+    """Load all landed activity lines into the typed table in ``out_dir``, where repeated lines add nothing."""
+    out, quarantine = output_dirs(spark, "activity_table_load_job", out_dir, quarantine_dir)
+    return load_activity(activity_lines(spark, tables_dir), out, quarantine)

@@ -14,6 +14,7 @@ from logmill.operators.sampling import draw, rows_at, sample_per_group, sample_t
 from logmill.plans.common import store_result
 from logmill.plans.tables import activity_lines
 from logmill.session import run_dir
+from logmill.sources.text import write_delimited
 
 # Each distinct line with the byte offset where it starts in its file.
 ACTIVITY_LINE_OFFSETS_SQL = """SELECT file, line_no,
@@ -80,3 +81,33 @@ def sampler_job(
         "overwrite"
     ).text(out)
     return drawn.select("file", "offset", "line")
+
+
+def split_sampler_job(
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = 10,
+    max_records: int = 10000,
+    split_bytes: int = 65536,
+    seed: int = 0,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """``k`` random lines from each input split of the activity files, among its first ``max_records``.
+
+    Splits are byte ranges of a file.  As for a text reader, a line belongs to the split in which the line
+    before it ends, so one that starts right on a border belongs to the split before the border.
+    Offsets are prefix sums over all lines, so no file passes through a single task.
+
+    Writes ``offset<TAB>line`` text, replacing the output folder, and returns ``file, split, offset, line``.
+    """
+    out = out_dir or f"{run_dir(spark, 'split_sampler_job')}/output"
+    lines = activity_lines(spark, tables_dir).select("file", "line_no", "line")
+    sizes = lines.select("file", "line_no", (F.octet_length("line") + 1).alias("size")).distinct()
+    placed = exclusive_prefix_sum(sizes, ["file"], "line_no", F.col("size"), out="offset").drop("size")
+    placed = placed.withColumn("split", F.greatest(F.floor((F.col("offset") - 1) / split_bytes), F.lit(0)))
+    split = ["file", "split"]
+    drawn = draw(first_rows_per_group(placed, split, "line_no", max_records), split, "line_no", k, seed)
+    drawn = rows_at(lines, drawn, ["file", "line_no"]).select("file", "split", "offset", "line")
+    drawn = store_result(drawn, f"{out.rstrip('/')}_table", "overwrite")
+    write_delimited(drawn, out, ["offset", "line"], mode="overwrite")
+    return drawn

@@ -16,12 +16,21 @@ from pyspark.sql import functions as F
 from logmill.operators.bloom import bloom_probe, bloom_shape, load_bloom, save_bloom
 from logmill.operators.cells import CELL_KEY, explode_cells, merge_cells
 from logmill.operators.joins import checked_broadcast, last_per_key
+from logmill.plans.activity import event_time
 from logmill.plans.bloom import sized_member_filter
 from logmill.plans.tables import user_lines
-from logmill.session import path_exists, run_dir, session_conf
+from logmill.session import make_folder, path_exists, run_dir, session_conf
 from logmill.sources.archives import decode_files_with_errors, split_decoded
 from logmill.sources.records import parse_activity_lines, parse_user_lines
-from logmill.streaming.sinks import file_stream, prepare_output, read_batches, run_available, write_batch
+from logmill.streaming.sinks import (
+    batch_folder,
+    file_stream,
+    prepare_output,
+    read_batches,
+    replace_partitions,
+    run_available,
+    write_batch,
+)
 
 LINE_SCHEMA = "file STRING, line_no BIGINT, line STRING"
 ARCHIVE_TABLE_SCHEMA = "path STRING, modification_time TIMESTAMP, length BIGINT, content BINARY"
@@ -195,31 +204,64 @@ def merge_page_exports(
     out_dir: str | None = None,
     source: str | None = None,
     max_files_per_trigger: int | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
     """Upsert arriving page-table exports into one cell table keyed by cell coordinates.
 
-    The merged table is the state of a streaming aggregation keyed by
-    ``(row_key, family, qualifier, ts, cell_type)`` that keeps the greatest value;
-    the state is checkpointed, so re-delivered records and restarts change nothing.
-    Each micro-batch appends the coordinates it changed; after the run the target table
-    (``<out_dir>/target``) is rewritten with the latest value of every coordinate and
-    returned.
+    The target, ``<out_dir>/target``, is partitioned into ``buckets`` by row key.  A batch is merged with the
+    buckets that it touches, and only these are rewritten.  Merging keeps the greatest value of each
+    ``(row_key, family, qualifier, ts, cell_type)``, so a batch that runs again, or a record that is delivered
+    again, changes nothing.  ``buckets`` must stay the same for one ``out_dir``.
     """
     base = out_dir or run_dir(spark, "merge_page_exports")
-    if source is None:
-        source = table_stream_path(tables_dir, "page_export")
-    prepare_output(spark, f"{base}/changes", CELLS_SCHEMA)
-    stream = file_stream(spark, source, PAGE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-    merged = explode_cells(stream).groupBy(*CELL_KEY).agg(F.max("value").alias("value"))
+    target, schema = f"{base}/target", f"{CELLS_SCHEMA}, bucket INT"
+    make_folder(spark, target)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("row_key", "family", "qualifier", "ts", "cell_type", "value"), f"{base}/changes", batch_id)
+        arrived = merge_cells(explode_cells(batch)).withColumn("bucket", F.pmod(F.xxhash64("row_key"), F.lit(buckets)).cast("int"))
+        write_batch(arrived, f"{base}/arrived", batch_id)
+        arrived = spark.read.schema(schema).parquet(batch_folder(f"{base}/arrived", batch_id))
+        touched = [r.bucket for r in arrived.select("bucket").distinct().collect()]
+        present = spark.read.schema(schema).parquet(target).filter(F.col("bucket").isin(touched))
+        # Stored before the target's folders are replaced, because it is read from them.
+        merged = arrived.union(present).groupBy("bucket", *CELL_KEY).agg(F.max("value").alias("value"))
+        write_batch(merged, f"{base}/merged", batch_id)
+        replace_partitions(spark.read.schema(schema).parquet(batch_folder(f"{base}/merged", batch_id)), target, "bucket")
+
+    stream = file_stream(spark, source or table_stream_path(tables_dir, "page_export"), PAGE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    run_available(stream, handle, f"{base}/checkpoint")
+    return spark.read.schema(schema).parquet(target).drop("bucket")
 
-    with session_conf(spark, **STATE_STORE):
-        run_available(merged, handle, f"{base}/checkpoint", output_mode="update")
-    # The target table: the latest value of every coordinate, rewritten after each run from
-    # the committed changes (which only ever raise a coordinate's value).
-    merge_cells(read_batches(spark, f"{base}/changes", CELLS_SCHEMA)).write.mode("overwrite").parquet(
-        f"{base}/target"
-    )
-    return spark.read.schema(CELLS_SCHEMA).parquet(f"{base}/target")
+
+def stream_hourly_event_counts(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Keep hourly counts of each event from arriving activity lines, however late they are.
+
+    Each batch stores its own counts, by day.  Then the days it touches are summed up anew from the stored
+    counts and replaced in the target, ``<out_dir>/target``.  A batch that runs again replaces its own
+    counts first, so nothing is lost or doubled, and no record can come too late.  Records without an
+    event time are left out; repeated ones count each time.  Returns ``hour, event, n_records``.
+    """
+    base = out_dir or run_dir(spark, "stream_hourly_event_counts")
+    target, schema = f"{base}/target", "hour TIMESTAMP, event STRING, n_records BIGINT, day DATE"
+    make_folder(spark, target)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        records = parse_activity_lines(batch, keep=["event", "line"])[0]
+        hour = F.timestamp_seconds(F.floor(F.unix_seconds(event_time("line")) / 3600) * 3600)
+        counts = records.select(hour.alias("hour"), "event").filter("hour is not null").groupBy("hour", "event").agg(F.count("*").alias("n_records"))
+        day = F.date_from_unix_date(F.floor(F.unix_seconds("hour") / 86400).cast("int"))
+        stored = batch_folder(f"{base}/counts", batch_id)
+        counts.withColumn("day", day).write.mode("overwrite").partitionBy("day").parquet(stored)
+        days = [r.day for r in spark.read.schema(schema).parquet(stored).select("day").distinct().collect()]
+        every = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(f"{base}/counts").filter(F.col("day").isin(days))
+        replace_partitions(every.groupBy("day", "hour", "event").agg(F.sum("n_records").alias("n_records")), target, "day")
+
+    stream = file_stream(spark, _activity_source(tables_dir, source), LINE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    run_available(stream, handle, f"{base}/checkpoint")
+    return spark.read.schema(schema).parquet(target).drop("day")

@@ -35,6 +35,11 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(root).drop("batch_id")
 
 
+def replace_partitions(df: DataFrame, path: str, by: str) -> None:
+    """Replace those partitions of the table at ``path`` that ``df`` has rows for; the others stay."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+
+
 def file_stream(
     spark: SparkSession, path: str, schema: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
-from conftest import rows_of, sql_rows, tables_dir
+from conftest import assert_same_rows, rows_of, sql_rows, tables_dir
 from pyspark.sql import functions as F
 
 from logmill.plans import activity, exports, joins
@@ -57,3 +58,25 @@ def test_typed_pages_equal_their_cells(spark, scale):
         assert r.status == (int.from_bytes(status, "big", signed=True) if len(status) == 4 else None)
         assert r.ms == (int.from_bytes(fetched, "big", signed=True) if len(fetched) == 8 else None)
         assert r.outlinks == [v.decode("utf-8", "replace") for (f, _), v in sorted(cells.items()) if f == b"l"]
+
+
+def test_activity_table_grows_only_by_new_lines(spark, scratch_dir):
+    table, bad = f"{scratch_dir}/table", f"{scratch_dir}/bad"
+    lines = spark.read.parquet(f"{tables_dir('odd')}/activity_lines.parquet")
+    first = lines.filter("line_no % 3 = 0 or hash(file) % 2 = 0")
+    partial = activity.load_activity(first, table, bad).count()
+    assert_same_rows(activity.load_activity(lines, table, bad), activity.LOADED_ACTIVITY_SQL, "odd")
+    before = sorted(str(p) for p in Path(table).rglob("*.parquet"))
+    again = activity.load_activity(first, table, bad)
+    assert_same_rows(again, activity.LOADED_ACTIVITY_SQL, "odd")
+    assert 0 < partial < again.count()
+    assert set(before) <= {str(p) for p in Path(table).rglob("*.parquet")}
+    quarantined = spark.read.parquet(bad)
+    assert quarantined.count() == quarantined.select("file", "line_no").distinct().count()
+    assert quarantined.count() + again.count() == lines.select("file", "line_no").distinct().count()
+
+
+def test_landing_days_that_do_not_exist(spark):
+    files = ["activity/dt=2026-11-14/a.log", "activity/dt=2026-02-30/a.log", "dt=2026-11-14", "xdt=2026-11-14/a", "dt=2026-11-14/a"]
+    days = spark.createDataFrame([(f,) for f in files], "file string").select(activity.landing_day("file")).collect()
+    assert [str(r[0]) for r in days] == ["2026-11-14", "None", "None", "None", "2026-11-14"]

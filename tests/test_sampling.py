@@ -125,3 +125,42 @@ def test_only_positions_are_shuffled_before_the_draw(spark):
     assert "BroadcastHashJoin" in plan
     reads = [part.split(">")[0] for part in plan.split("ReadSchema: struct<")[1:]]
     assert sum("line:" in read for read in reads) == 1  # the side that the drawn positions filter
+
+
+def _splits_of(lines, split_bytes):
+    """Lines of each split as a text reader deals them out, by walking through the files."""
+    found = {}
+    for file, numbered in lines.items():
+        offset = 0
+        for line_no in sorted(numbered):
+            split = 0 if offset == 0 else (offset - 1) // split_bytes
+            found.setdefault((file, split), []).append((offset, numbered[line_no]))
+            offset += len(numbered[line_no].encode()) + 1
+    return found
+
+
+def test_split_sampler_draws_from_every_split(spark, scratch_dir):
+    lines = {}
+    for r in spark.read.parquet(f"{tables_dir('odd')}/activity_lines.parquet").collect():
+        lines.setdefault(r.file, {})[r.line_no] = r.line
+    expected = _splits_of(lines, 700)
+    got = {}
+    out = f"{scratch_dir}/sample"
+    for r in sampling.split_sampler_job(spark, tables_dir("odd"), k=3, max_records=5, split_bytes=700, out_dir=out).collect():
+        got.setdefault((r.file, r.split), []).append((r.offset, r.line))
+    assert {s: len(v) for s, v in got.items()} == {s: min(3, len(v)) for s, v in expected.items()}
+    assert all(set(v) <= set(expected[s][:5]) for s, v in got.items())
+    written = Counter(r.value for r in spark.read.text(out).collect())
+    assert written == Counter(f"{o}\t{line}" for v in got.values() for o, line in v)
+
+
+def test_split_sampler_borders_and_even_inclusion(spark, scratch_dir):
+    """Lines of four bytes: the third starts on a border, so it belongs to the split before it."""
+    rows = [("f", i + 1, "abc") for i in range(6)] + [("f", 2, "abc")]
+    spark.createDataFrame(rows, "file string, line_no long, line string").write.parquet(f"{scratch_dir}/activity_lines.parquet")
+    drawn = sampling.split_sampler_job(spark, scratch_dir, split_bytes=8)
+    assert sorted((r.offset, r.split) for r in drawn.collect()) == [(0, 0), (4, 0), (8, 0), (12, 1), (16, 1), (20, 2)]
+    many = [(f"f{i:03d}", n, "abc") for i in range(600) for n in range(1, 7)]
+    spark.createDataFrame(many, "file string, line_no long, line string").write.parquet(f"{scratch_dir}/many/activity_lines.parquet")
+    hits = Counter(r.offset for r in sampling.split_sampler_job(spark, f"{scratch_dir}/many", k=1, split_bytes=100).collect())
+    assert sum(hits.values()) == 600 and len(hits) == 6 and all(60 < n < 140 for n in hits.values())

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from conftest import assert_same_rows, rows_of, tables_dir
 
-from logmill.plans import archives, bloom, exports, joins, records
+from logmill.plans import activity, archives, bloom, exports, joins, records
 from logmill.streaming import jobs
 
 
@@ -99,3 +100,40 @@ def test_stream_quarantine_holds_the_invalid_lines(spark, scratch_dir):
     bad = spark.read.parquet(f"{out}/quarantine")
     total = spark.read.parquet(f"{tables_dir('odd')}/activity_lines.parquet").count()
     assert bad.count() == total - sum(sql_rows(records.VALID_ACTIVITY_RECORDS_SQL, "odd").values())
+
+
+def test_hourly_counts_in_any_order_and_after_a_restart(spark, scratch_dir):
+    folder, files = _landing(spark, scratch_dir, "activity_lines", 4)
+    out = f"{scratch_dir}/hours"
+
+    def run():
+        return jobs.stream_hourly_event_counts(spark, tables_dir("odd"), out, f"{folder}/watched/*", max_files_per_trigger=1)
+
+    _arrive(spark, folder, files[::-1], 2)
+    partial = run().count()
+    _arrive(spark, folder, files[::-1], 4)
+    # The last batch is forgotten, as if the job had stopped after writing it, and runs again.
+    run()
+    last = max(Path(f"{out}/checkpoint/commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    last.unlink()
+    (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
+    again = run()
+    assert_same_rows(again, activity.HOURLY_EVENTS_SQL, "odd")
+    assert 0 < partial <= again.count()
+
+
+def test_merge_rewrites_only_touched_buckets(spark, scratch_dir):
+    folder, _ = _landing(spark, scratch_dir, "page_export", 1)
+    out = f"{scratch_dir}/merge"
+
+    def run():
+        return jobs.merge_page_exports(spark, tables_dir("odd"), out_dir=out, source=f"{folder}/watched/*", buckets=8)
+
+    pages = spark.read.parquet(f"{tables_dir('odd')}/page_export.parquet")
+    pages.coalesce(1).write.parquet(f"{folder}/watched/first")
+    before = rows_of(run())
+    files = {p for p in Path(f"{out}/target").rglob("*.parquet")}
+    pages.filter("size(cells) > 0").limit(1).coalesce(1).write.parquet(f"{folder}/watched/second")
+    assert rows_of(run()) == before
+    replaced = files - set(Path(f"{out}/target").rglob("*.parquet"))
+    assert {p.parent.name for p in replaced} and len({p.parent.name for p in replaced}) == 1
