@@ -30,23 +30,35 @@ SCALE = 1_000_000_000
 #: About how many terms a block has.
 BLOCK_TERMS = 4096
 
+#: A task sums up its counts before it hands them on, as long as they are no more than this.
+_PENDING_TERMS = 2_000_000
+
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    groups: dict[tuple[str, str], int] = {}
+    pending: list[pa.Table] = []
+
+    def summed() -> pa.Table:
+        table = pa.concat_tables(pending).group_by(["group", "term"], use_threads=False).aggregate([("n", "sum"), ("docs", "sum")])
+        return table.rename_columns({"n_sum": "n", "docs_sum": "docs"})
+
+    def rows(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        langs, sources = (pa.array(names, pa.string()) for names in zip(*groups, strict=True))
+        columns = [langs.take(table["group"]), sources.take(table["group"]), table["term"].cast(pa.string()), table["n"], table["docs"]]
+        yield from pa.table(columns, names=["lang", "source", "term", "n", "docs"]).to_batches(max_chunksize=1 << 16)
+
     for batch in batches:
-        langs, sources = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
-        n_sources = len(sources.dictionary)
-        groups = langs.indices.to_numpy().astype(np.int64) * n_sources + sources.indices.to_numpy()
+        pairs = zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), strict=True)
+        group = np.array([groups.setdefault(pair, len(groups)) for pair in pairs], np.int64)
         for texts, words, counts in counted_words(batch.column("text"), SEPARATORS):
-            found = pa.table({"group": groups[texts], "term": words, "n": counts}).group_by(["group", "term"], use_threads=False)
-            found = found.aggregate([("n", "sum"), ("n", "count")]).combine_chunks()
-            group = found["group"].to_numpy()
-            columns = [
-                langs.dictionary.take(pa.array(group // max(n_sources, 1))),
-                sources.dictionary.take(pa.array(group % max(n_sources, 1))),
-                *(found[c].combine_chunks() for c in ("term", "n_sum", "n_count")),
-            ]
-            columns[2] = columns[2].cast(pa.string())
-            yield from pa.table(columns, names=["lang", "source", "term", "n", "docs"]).to_batches(max_chunksize=1 << 16)
+            found = pa.table({"group": group[texts], "term": words, "n": counts}).group_by(["group", "term"], use_threads=False)
+            pending.append(found.aggregate([("n", "sum"), ("n", "count")]).rename_columns({"n_sum": "n", "n_count": "docs"}))
+            if sum(t.num_rows for t in pending) > _PENDING_TERMS:
+                pending = [summed()]
+                if pending[0].num_rows > _PENDING_TERMS // 2:
+                    yield from rows(pending.pop())
+    if pending:
+        yield from rows(summed())
 
 
 def _share(n: Column, words: Column, terms: Column, smoothing: int) -> Column:
@@ -158,7 +170,8 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, smoothing: int = 5,
     block = F.pmod(F.xxhash64("term"), F.ceil(F.col("terms") / BLOCK_TERMS)).cast("long")
     in_block = Window.partitionBy("lang", "block").orderBy("term")
     terms = known.join(sizes, "lang").select("lang", "term", "lang_n", block.alias("block"))
-    terms = stored(terms.withColumn("id", F.row_number().over(in_block)), "kept-terms")
+    # Dealt out by block, or all terms of a language would be numbered in one task.
+    terms = stored(terms.repartition("lang", "block").withColumn("id", F.row_number().over(in_block)), "kept-terms")
     cells = stored(counts.drop("docs").join(terms, ["lang", "term"]), "kept-counts")
 
     sizes = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_words"))
