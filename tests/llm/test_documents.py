@@ -214,3 +214,19 @@ def test_very_long_lines_take_time_in_proportion(spark):
         assert {r.doc_id: r.n_removed for r in line_dedup.drop_repeated_lines(docs).collect()} == {1: 0, 2: 1}
         seconds.append(time.monotonic() - start)
     assert seconds[1] < 8 * seconds[0]
+
+
+def test_bare_secrets_of_any_length(spark):
+    """Credentials of 8, 40 and 500 random characters, made up for this test, among ordinary words."""
+    rng = random.Random(6)
+    characters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    words = "the decade before facade added ordinary sentence words which nobody should take for passwords".split()
+    for length in (8, 40, 500):
+        keys = ["".join(rng.choices(characters, k=length)) for _ in range(60)]
+        rows = [(i, f"{' '.join(rng.choices(words, k=300))} token={k}") for i, k in enumerate(keys[:50])]
+        rows += [(i, f"seen {k}. " + " ".join(words)) for i, k in enumerate(keys[50:], 100)]
+        rows += [(200, None), (200, ""), (201, "x" * 300_000), (None, "...... ------ ======")]
+        found = {r.doc_id: r.spans for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert sum(found[i] == f"format:5:{5 + length}" for i in range(100, 110)) >= 8
+        assert all(s.startswith("assign:") and "," not in s for i, s in found.items() if i is not None and i < 50)
+        assert found[200] == found[201] == found[None] == ""
