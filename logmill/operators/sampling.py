@@ -92,3 +92,22 @@ def sample_total(
         return df.limit(0)
     quota = math.ceil(n / groups)
     return sample_per_group(df, group_by, order_by, quota, max_records, seed)
+
+
+# A sample that is kept with its rows' priorities takes in new groups without the old ones:
+# the rows of smallest priority of all are among those of each part.
+
+
+def draw_mergeable(df: DataFrame, on: Sequence[str], n: int, seed: int = 0) -> DataFrame:
+    """``n`` random rows of ``df`` with their ``priority`` and ``seed``, for :func:`merge_samples`.
+
+    ``on`` names the columns that tell rows apart; rows that agree in them are one row.
+    """
+    positions = df.select(*on).distinct().withColumn("priority", F.xxhash64(F.lit(int(seed)), *on))
+    drawn = positions.orderBy("priority", *on).limit(n)
+    return rows_at(df, drawn, on).withColumn("seed", F.lit(int(seed)).cast("long"))
+
+
+def merge_samples(a: DataFrame, b: DataFrame, on: Sequence[str], n: int) -> DataFrame:
+    """The sample of ``n`` rows of everything that two samples of ``n`` rows or more were drawn from."""
+    return a.unionByName(b).dropDuplicates(list(on)).orderBy("priority", *on).limit(n)

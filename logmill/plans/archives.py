@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from logmill.operators.joins import lookup_join, distinct_keys
 from logmill.operators.sampling import sample_per_group
-from logmill.plans.common import write_quarantine
+from logmill.plans.common import output_dirs, store_result, write_quarantine
 from logmill.plans.tables import activity_lines, log_archives, user_lines
 from logmill.session import run_dir
 from logmill.sources.archives import decode_files_with_errors
+from logmill.sources.blocks import index_blocks, measure_blocks, read_lines_by_block
+from logmill.sources.container import split_decoded_files
 from logmill.sources.records import parse_activity_lines, parse_user_lines
 from logmill.sources.files import write_compressed_files
 from logmill.sources.text import CODEC_EXTENSIONS, read_compressed, read_lines, write_compressed
@@ -102,6 +104,30 @@ def archived_activity_enrich(spark: SparkSession, tables_dir: str, out_dir: str
     return joined.select("path", "line_no", "name", "age", "state", "event", "ip_address")
 
 
+def _block_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log_archives(spark, tables_dir).filter(F.col("path").rlike(r"\.(bz2|snappy|lz4)$")).select("path", "content")
+
+
+def archive_block_index_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, quarantine_dir: str | None = None
+) -> DataFrame:
+    """Index the separately readable blocks of the ``.bz2``, ``.snappy`` and ``.lz4`` archives.
+
+    Stores and returns ``path, start_bit, text_bytes, first_line, n_lines``: where a block begins, how long its
+    text is, and the lines whose first byte lies in it.  With it :func:`archive_lines_by_block` reads a file
+    in several tasks.  Files that don't decode to their end are quarantined and have no entry.
+    """
+    out, quarantine = output_dirs(spark, "archive_block_index_job", out_dir, quarantine_dir)
+    measured, bad = split_decoded_files(measure_blocks(_block_archives(spark, tables_dir)), f"{out.rstrip('/')}_blocks")
+    write_quarantine(bad, quarantine)
+    return store_result(index_blocks(measured), out)
+
+
+def archive_lines_by_block(spark: SparkSession, tables_dir: str, index_dir: str) -> DataFrame:
+    """``path, line_no, line`` of the indexed archives, each decoded block by block in many tasks."""
+    return read_lines_by_block(_block_archives(spark, tables_dir), spark.read.parquet(index_dir))
+
+
 def sample_archive_lines(
     spark: SparkSession,
     tables_dir: str,

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.operators.prefix import exclusive_prefix_sum, first_rows_per_group
-from logmill.operators.sampling import draw, rows_at, sample_per_group, sample_total as sample_total_rows
+from logmill.operators.sampling import draw, draw_mergeable, merge_samples, rows_at, sample_per_group, sample_total as sample_total_rows
 from logmill.plans.common import store_result
 from logmill.plans.tables import activity_lines
-from logmill.session import run_dir
+from logmill.session import path_exists, run_dir
 from logmill.sources.text import write_delimited
 
 # Each distinct line with the byte offset where it starts in its file.
@@ -111,3 +111,39 @@ def split_sampler_job(
     drawn = store_result(drawn, f"{out.rstrip('/')}_table", "overwrite")
     write_delimited(drawn, out, ["offset", "line"], mode="overwrite")
     return drawn
+
+
+SAMPLE_SCHEMA = "file STRING, line_no BIGINT, line STRING, priority BIGINT, seed BIGINT, version INT"
+
+
+def stored_sample(spark: SparkSession, sample_dir: str) -> DataFrame:
+    """The newest version of a sample that :func:`update_sample` keeps."""
+    versions = spark.read.schema(SAMPLE_SCHEMA).parquet(sample_dir)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.filter(F.col("version") == F.lit(newest))
+
+
+def update_sample(lines: DataFrame, sample_dir: str, n: int = 1000, seed: int = 0) -> DataFrame:
+    """Add the files of ``lines(file, line_no, line)`` to the sample stored in ``sample_dir``; return the new sample.
+
+    The sample holds ``n`` lines drawn evenly from all files ever added, as if drawn from them at once.  Old files
+    aren't read again, and adding one again changes nothing.  Each update is a new version beside the
+    old ones.  ``seed`` must stay the same, and ``n`` must not grow.
+    """
+    spark, on = lines.sparkSession, ["file", "line_no"]
+    sample, version = draw_mergeable(lines.select(*on, "line"), on, n, seed), 0
+    if path_exists(spark, sample_dir):
+        stored = stored_sample(spark, sample_dir)
+        known = stored.agg(F.max("version"), F.min("seed"), F.max("seed"), F.count("*")).first()
+        if known[3]:
+            if (known[1], known[2]) != (seed, seed):
+                raise ValueError(f"the sample in {sample_dir} was drawn with seed {known[1]}")
+            sample, version = merge_samples(stored.drop("version"), sample, on, n), known[0] + 1
+    sample.write.mode("overwrite").parquet(f"{sample_dir.rstrip('/')}/version={version}")
+    return stored_sample(spark, sample_dir)
+
+
+def running_sample_job(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 0, sample_dir: str | None = None) -> DataFrame:
+    """Add all landed activity files to the stored sample of ``n`` lines: ``file, line_no, line``."""
+    folder = sample_dir or f"{run_dir(spark, 'running_sample_job')}/sample"
+    return update_sample(activity_lines(spark, tables_dir), folder, n, seed).select("file", "line_no", "line")

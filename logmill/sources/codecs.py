@@ -57,7 +57,7 @@ def codec_for_path(path: str, default: str = "gzip") -> str:
     return default
 
 
-def _snappy_raw_length(chunk: bytes) -> int:
+def snappy_raw_length(chunk: bytes) -> int:
     # A raw snappy chunk starts with its uncompressed length as a little-endian varint.
     result = 0
     shift = 0
@@ -90,7 +90,7 @@ def _block_framed(data: bytes, codec: str) -> bytes:
             chunk = data[pos : pos + chunk_len]
             pos += chunk_len
             if codec == "snappy":
-                size = _snappy_raw_length(chunk)
+                size = snappy_raw_length(chunk)
             else:
                 size = block_len - produced
             try:
@@ -260,7 +260,7 @@ def _block_framed_stream(data: bytes, codec: str) -> Iterator[bytes]:
                 raise DecodeError("truncated chunk")
             chunk = data[pos : pos + chunk_len]
             pos += chunk_len
-            size = _snappy_raw_length(chunk) if codec == "snappy" else block_len - produced
+            size = snappy_raw_length(chunk) if codec == "snappy" else block_len - produced
             try:
                 piece = arrow_codec.decompress(chunk, decompressed_size=size, asbytes=True)
             except (OSError, ValueError, pa.ArrowException) as exc:

@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
 from conftest import assert_same_rows, tables_dir
 from pyspark.sql import functions as F
 
 from logmill.operators.prefix import exclusive_prefix_sum, first_rows_per_group, rank_within_groups
-from logmill.operators.sampling import sample_per_group, sample_total
+from logmill.operators.sampling import draw_mergeable, sample_per_group, sample_total
 from logmill.plans import sampling
 
 
@@ -164,3 +165,22 @@ def test_split_sampler_borders_and_even_inclusion(spark, scratch_dir):
     spark.createDataFrame(many, "file string, line_no long, line string").write.parquet(f"{scratch_dir}/many/activity_lines.parquet")
     hits = Counter(r.offset for r in sampling.split_sampler_job(spark, f"{scratch_dir}/many", k=1, split_bytes=100).collect())
     assert sum(hits.values()) == 600 and len(hits) == 6 and all(60 < n < 140 for n in hits.values())
+
+
+def test_running_sample_equals_one_drawn_at_once(spark, scratch_dir):
+    lines = spark.read.parquet(f"{tables_dir('odd')}/activity_lines.parquet")
+    at_once = {tuple(r) for r in sampling.running_sample_job(spark, tables_dir("odd"), n=70, seed=3).collect()}
+    assert len(at_once) == 70
+    folder = f"{scratch_dir}/sample"
+    for part in ("hash(file) % 3 = 0", "hash(file) % 3 <> 0", "hash(file) % 3 = 0"):
+        found = sampling.update_sample(lines.filter(part), folder, n=70, seed=3)
+    assert {tuple(r)[:3] for r in found.collect()} == at_once
+    with pytest.raises(ValueError, match="seed 3"):
+        sampling.update_sample(lines, folder, n=70, seed=4)
+
+
+def test_running_sample_is_even_and_holds_few_lines_whole(spark):
+    rows = spark.range(4000).selectExpr("string(id div 10) AS file", "id % 10 AS line_no", "'' AS line")
+    places = Counter(r.line_no for r in draw_mergeable(rows.union(rows.limit(500)), ["file", "line_no"], 1000, 1).collect())
+    assert sum(places.values()) == 1000 and all(60 < n < 140 for n in places.values())
+    assert draw_mergeable(rows.limit(7), ["file", "line_no"], 1000).count() == 7
