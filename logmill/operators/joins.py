@@ -200,8 +200,9 @@ def write_bucketed(
     on: str | Sequence[str],
     num_buckets: int,
     mode: str = "overwrite",
+    sort_by: Sequence[str] | None = None,
 ) -> str:
-    """Store ``df`` as an external table at ``path``, hash-bucketed and sorted by ``on``.
+    """Store ``df`` as an external table at ``path``, hash-bucketed by ``on`` and sorted by it (or by ``sort_by``).
 
     Each bucket is gathered in one task first, so it is one file, not one for every input task.
     """
@@ -211,7 +212,7 @@ def write_bucketed(
         .write.mode(mode)
         .format("parquet")
         .bucketBy(num_buckets, *keys)
-        .sortBy(*keys)
+        .sortBy(*(sort_by or keys))
         .option("path", path)
         .saveAsTable(table)
     )

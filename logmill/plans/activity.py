@@ -40,18 +40,18 @@ SELECT name, epoch(min(moment))::BIGINT AS session_start, epoch(max(moment))::BI
 FROM numbered GROUP BY name, session"""
 
 
-_MOMENT = f"""list_filter(list_transform(list_filter(t[4:], lambda x: regexp_full_match(x, '{UTC_TIME}')),
+MOMENT = f"""list_filter(list_transform(list_filter(t[4:], lambda x: regexp_full_match(x, '{UTC_TIME}')),
     lambda x: try_strptime(x, '%Y-%m-%dT%H:%M:%SZ')), lambda x: x IS NOT NULL)[1]"""
 
 # Each distinct valid line with its landing day and event time.
 LOADED_ACTIVITY_SQL = f"""SELECT
   TRY_CAST(nullif(regexp_extract(file, '(?:^|/)dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1), '') AS DATE) AS landing_day,
-  file, line_no, t[1] AS name, t[2] AS event, t[3] AS ip_address, {_MOMENT} AS event_time
+  file, line_no, t[1] AS name, t[2] AS event, t[3] AS ip_address, {MOMENT} AS event_time
 FROM (SELECT DISTINCT file, line_no, regexp_extract_all(line, '{TOKEN}') AS t FROM activity_lines) WHERE len(t) >= 3"""
 
 # Records of each UTC hour and event, repeated rows included.
 HOURLY_EVENTS_SQL = f"""SELECT date_trunc('hour', moment) AS hour, event, count(*) AS n_records FROM (
-  SELECT t[2] AS event, {_MOMENT} AS moment
+  SELECT t[2] AS event, {MOMENT} AS moment
   FROM (SELECT regexp_extract_all(line, '{TOKEN}') AS t FROM activity_lines) WHERE len(t) >= 3
 ) WHERE moment IS NOT NULL GROUP BY ALL"""
 

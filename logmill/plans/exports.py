@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.operators.cells import explode_cells, latest_visible
+from logmill.operators.cells import changed_columns, explode_cells, latest_visible
 from logmill.plans.common import output_dirs, write_quarantine
 from logmill.plans.tables import page_export, page_export_files
 from logmill.session import run_dir
@@ -31,6 +31,24 @@ FROM cells c LEFT JOIN deletes d
 WHERE c.cell_type = 'Put' AND (d.del_ts IS NULL OR c.ts > d.del_ts)
 QUALIFY row_number() OVER (PARTITION BY c.row_key, c.family, c.qualifier ORDER BY c.ts DESC, c.value DESC) = 1"""
 
+# Columns whose newest visible value at the end of November 2026 isn't the one at its start.
+NOVEMBER_PAGE_CHANGES_SQL = """WITH cells AS (
+  SELECT coalesce(row_key, ''::BLOB) AS row_key, coalesce(c.family, ''::BLOB) AS family,
+         coalesce(c.qualifier, ''::BLOB) AS qualifier, c.ts, c.cell_type, coalesce(c.value, ''::BLOB) AS value
+  FROM page_export, unnest(cells) AS t(c) WHERE c.ts IS NOT NULL
+), moments AS (
+  SELECT unnest([epoch_ms(TIMESTAMP '2026-11-01'), epoch_ms(TIMESTAMP '2026-12-01')]) AS moment
+), visible AS (
+  SELECT * FROM cells p JOIN moments ON p.ts <= moment
+  WHERE cell_type = 'Put' AND NOT EXISTS (
+    SELECT 1 FROM cells d WHERE d.cell_type = 'DeleteColumn' AND d.row_key = p.row_key AND d.family = p.family
+      AND d.qualifier = p.qualifier AND d.ts >= p.ts AND d.ts <= moment)
+  QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier, moment ORDER BY ts DESC, value DESC) = 1
+), old AS (SELECT * FROM visible WHERE moment = epoch_ms(TIMESTAMP '2026-11-01')
+), new AS (SELECT * FROM visible WHERE moment = epoch_ms(TIMESTAMP '2026-12-01'))
+SELECT row_key, family, qualifier, old.value AS old_value, new.value AS new_value
+FROM old FULL JOIN new USING (row_key, family, qualifier) WHERE old.value IS DISTINCT FROM new.value"""
+
 # One row per distinct cell coordinate with its greatest value.
 MERGED_CELLS_SQL = """SELECT row_key, c.family, c.qualifier, c.ts, c.cell_type, max(c.value) AS value
 FROM page_export, unnest(cells) AS t(c)
@@ -50,6 +68,14 @@ def latest_page_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_visible(explode_cells(page_export(spark, tables_dir)))
 
 
+def page_changes_job(
+    spark: SparkSession, tables_dir: str, since: str = "2026-11-01T00:00:00Z", until: str = "2026-12-01T00:00:00Z"
+) -> DataFrame:
+    """What changed in the page table from ``since`` to ``until``: each changed column with its old and new value."""
+    moments = [F.unix_millis(F.lit(t).cast("timestamp")) for t in (since, until)]
+    return changed_columns(explode_cells(page_export(spark, tables_dir)), *moments)
+
+
 def _signed(value: Column, start: int) -> Column:
     """Four bytes of ``value`` from ``start`` (from 1) as a signed big-endian integer."""
     unsigned = F.conv(F.hex(F.substring(value, start, 4)), 16, 10).cast("long")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.functions.text import first_tab_split
+from logmill.operators.balanced import JOIN_IN_PLACE, balanced_join, bucket_of, write_balanced
 from logmill.operators.joins import (
     broadcast_join,
     bucketed_join,
@@ -26,7 +27,7 @@ from logmill.operators.joins import (
 from logmill.plans.common import output_dirs, read_tsv, store_result, write_quarantine
 from logmill.plans.records import VALID_ACTIVITY_CTE, VALID_USERS_CTE
 from logmill.plans.tables import activity_lines, user_lines
-from logmill.session import require_new, run_dir
+from logmill.session import require_new, run_dir, session_conf
 from logmill.sources.records import parse_activity_lines, parse_user_lines
 from logmill.sources.text import write_delimited
 
@@ -215,3 +216,30 @@ def composite_join_job(
         F.concat_ws("\t", F.col("key"), F.col("user_value"), F.col("log_value")).alias("value")
     ).write.mode("overwrite").text(out)
     return joined
+
+
+def balanced_join_store_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, n_buckets: int = 64) -> DataFrame:
+    """Store user and activity key/value lines in join buckets of bounded size, and join them bucket by bucket.
+
+    The new folder ``out_dir`` gets the stored sides (``users``, ``activity``) and the joined rows of
+    :func:`composite_join_job` (``joined``).  Returns every stored row as ``dataset`` (0 users, 1 activity),
+    ``bucket, key, value``.
+    """
+    out = (out_dir or f"{run_dir(spark, 'balanced_join_store_job')}/output").rstrip("/")
+    require_new(spark, out)
+    logs = activity_lines(spark, tables_dir)
+    key, value = first_tab_split("line")
+    logs = logs.select(key.alias("key"), value.alias("log_value"), "file", "line_no").filter(F.col("key") != "")
+    users = _key_values(user_lines(spark, tables_dir), "user_value")
+    stored = write_balanced(logs, users, "key", ["file", "line_no"], n_buckets, f"{out}/activity", f"{out}/users", f"{out}/plan")
+    with session_conf(spark, **JOIN_IN_PLACE):
+        balanced_join(spark, *stored, "key").select("key", "user_value", "log_value").write.parquet(f"{out}/joined")
+    for name in stored:
+        # The files of an external table stay in place.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def rows(side: str, dataset: int, value: str) -> DataFrame:
+        found = spark.read.schema(f"key STRING, {value} STRING, place INT").parquet(f"{out}/{side}")
+        return found.select(F.lit(dataset).alias("dataset"), bucket_of("place", n_buckets).alias("bucket"), "key", F.col(value).alias("value"))
+
+    return rows("users", 0, "user_value").unionByName(rows("activity", 1, "log_value"))

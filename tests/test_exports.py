@@ -67,3 +67,13 @@ def test_export_jobs_match_their_sql(spark, scale):
     assert_same_rows(exports.page_export_dump_job(spark, d), exports.EXPORTED_CELLS_SQL, scale)
     assert_same_rows(exports.latest_page_cells(spark, d), exports.LATEST_VISIBLE_CELLS_SQL, scale)
     assert_same_rows(exports.sequence_file_round_trip(spark, d), exports.EXPORTED_ROWS_SQL, scale)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_page_changes_match_their_sql(spark, scale):
+    d = tables_dir(scale)
+    assert_same_rows(exports.page_changes_job(spark, d), exports.NOVEMBER_PAGE_CHANGES_SQL, scale)
+    moments = ("2026-12-01T00:00:00Z", "2026-11-01T00:00:00Z")
+    swapped = exports.page_changes_job(spark, d, *moments).select("row_key", "family", "qualifier", "new_value", "old_value")
+    assert_same_rows(swapped, exports.NOVEMBER_PAGE_CHANGES_SQL, scale)
+    assert exports.page_changes_job(spark, d, moments[0], moments[0]).isEmpty()
