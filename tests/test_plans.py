@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import tables_dir
 
-from logmill.plans import bloom, exports, joins, records, reports, sampling, sorting
+from logmill.plans import bloom, cohorts, exports, joins, records, reports, sampling, sorting
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "PythonUDF", "FlatMapGroupsInPandas")
 
@@ -27,6 +27,9 @@ JVM_QUERIES = [
     sampling.sample_total,
     exports.page_export_dump_job,
     exports.latest_page_cells,
+    exports.page_changes_job,
+    cohorts.weekly_retention_job,
+    cohorts.active_users_by_state_job,
     reports.busiest_activity_names,
     reports.activity_by_landing_day,
     reports.user_profile_changes,
