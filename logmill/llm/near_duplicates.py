@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from logmill.llm.components import connected_components
 from logmill.llm.hashing import hash_words, mix, shingles
 from logmill.llm.storage import stored
-from logmill.operators.joins import checked_broadcast
+from logmill.operators.joins import ID_BROADCAST_LIMIT_BYTES, checked_broadcast
 from logmill.session import ship_package
 
 CHUNKS, CHUNK_VALUES = 8, 6
@@ -236,7 +236,7 @@ def _described(docs: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
     repeated = described.groupBy("doc_id").count().filter("count > 1").select("doc_id")
     if repeated.isEmpty():
         return described, docs
-    repeated, _ = checked_broadcast(stored(repeated, "repeated-ids"))
+    repeated, _ = checked_broadcast(stored(repeated, "repeated-ids"), ID_BROADCAST_LIMIT_BYTES)
     once = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text"))
     described = described.join(repeated, "doc_id", "left_anti").union(once.mapInArrow(_describe(words), schema))
     return stored(described, "signatures"), docs.join(repeated, "doc_id", "left_anti").union(once)
@@ -251,7 +251,7 @@ def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
     picked = F.array(*[F.col(c).bitwiseXOR(F.xxhash64("key")) for c in ("low", "high")]).alias("picked")
     sharing = stored(keyed.join(shared.select("key", picked), "key"), "shared-keys")
 
-    candidates, _ = checked_broadcast(stored(sharing.select(F.col("id").alias("doc_id")).distinct(), "candidates"))
+    candidates, _ = checked_broadcast(stored(sharing.select(F.col("id").alias("doc_id")).distinct(), "candidates"), ID_BROADCAST_LIMIT_BYTES)
     texts = docs.join(candidates, "doc_id", "left_semi")
     sets = stored(texts.mapInArrow(_shingle_sets(words), "id long, n long, sketch array<long>, items array<long>"), "shingle-sets")
 

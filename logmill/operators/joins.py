@@ -34,6 +34,8 @@ from pyspark.sql import types as T
 
 # Default ceiling for copying a join side to every task.
 DEFAULT_BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
+#: Limit for lists of ids.  Their rows are so narrow that hash tables and copies take the driver several times the measured size.
+ID_BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 
 def _keys(on: str | Sequence[str]) -> list[str]:
