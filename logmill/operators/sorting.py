@@ -102,6 +102,29 @@ def sort_by_boundaries(df: DataFrame, key: str, boundaries: Sequence[str], sort_
     )
 
 
+def sorted_ranges(
+    df: DataFrame, key: str, boundaries: Sequence[str], spread_by: Sequence[str], piece_rows: int = 1 << 18
+) -> list[DataFrame]:
+    """The ranges between sorted ``boundaries``, each as one partition in ascending order of ``key``.
+
+    Many tasks sort pieces of about ``piece_rows`` rows, which are checkpointed; the task of a range
+    only strings its pieces together, so its memory does not grow with the range.  Rows of a
+    frequent key are spread over pieces by ``spread_by``, columns that are left out of the result.
+    Every range reads through the sorted pieces once.
+    """
+    checkpoint_root(df.sparkSession)
+    part = part_for_boundaries(F.col(key), boundaries)
+    pieces = (
+        df.withColumns({"_part": part, "_spread": F.xxhash64(*spread_by)})
+        .drop(*spread_by)
+        .repartitionByRange(df.count() // piece_rows + 1, "_part", key, "_spread")
+        .sortWithinPartitions("_part", key)
+        .drop("_spread")
+        .checkpoint()
+    )
+    return [pieces.filter(F.col("_part") == i).drop("_part").coalesce(1) for i in range(len(boundaries) + 1)]
+
+
 def secondary_sort(
     df: DataFrame, group_by: str | Sequence[str], order_by: str | Sequence[str], num_partitions: int
 ) -> DataFrame:

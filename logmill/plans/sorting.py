@@ -15,7 +15,7 @@ from logmill.operators.sorting import (
     ordered_values,
     range_boundaries,
     secondary_sort,
-    sort_by_boundaries,
+    sorted_ranges,
     total_sort,
 )
 from logmill.plans.records import VALID_ACTIVITY_CTE
@@ -128,8 +128,8 @@ def total_sort_job(
     """Sort the activity lines as key/value text into range-partitioned files ordered across files.
 
     The range boundaries are estimated from a sample, written as a partition file, and
-    each range is sorted by one task into ``part=<i>`` of the output (which must not
-    exist) as ``key<TAB>value`` lines.  Returns ``part, key, value`` read back.
+    each range becomes one file in ``part=<i>`` of the output (which must not exist), with
+    ``key<TAB>value`` lines that many tasks have sorted.  Returns ``part, key, value`` read back.
     """
     base = run_dir(spark, "total_sort_job")
     out = out_dir or f"{base}/output"
@@ -141,13 +141,9 @@ def total_sort_job(
     ).write.mode("overwrite").parquet(bounds_path)
     # At most num_partitions - 1 keys: the range test is written out from them.
     boundaries = [r["key"] for r in spark.read.parquet(bounds_path).orderBy("boundary_id").collect()]
-    ranged = sort_by_boundaries(kv.select("key", "value"), "key", boundaries)
-    ranged.select("part", F.concat(F.col("key"), F.lit("\t"), F.col("value")).alias("value")).write.partitionBy(
-        "part"
-    ).mode("errorifexists").text(out)
+    for part, rows in enumerate(sorted_ranges(kv, "key", boundaries, spread_by=["file", "line_no"])):
+        rows.select(F.concat("key", F.lit("\t"), "value")).write.mode("errorifexists").text(f"{out}/part={part}")
     lines = spark.read.text(out)
-    if "part" not in lines.columns:  # no rows, so no folder of a part
-        lines = lines.withColumn("part", F.lit(0))
     parts = F.split(F.col("value"), "\t", 2)
     return lines.select(
         F.col("part").cast("int").alias("part"),

@@ -15,6 +15,7 @@ from logmill.operators.sorting import (
     ordered_values,
     range_boundaries,
     secondary_sort,
+    sorted_ranges,
     total_sort,
 )
 from logmill.plans import sorting
@@ -166,3 +167,17 @@ def test_activity_key_boundaries_cut_even_ranges(spark, n, seed):
         low, high = min(i / n, upto), max(i / n, upto)
         distance = max(low - below, below - high, 0.0)
         assert distance <= 0.03, (i, below, upto)
+
+
+def test_ranges_are_strung_together_from_sorted_pieces(spark):
+    keys = F.when(F.col("id") % 3 == 0, F.lit("often")).otherwise(F.concat(F.lit("k"), F.pmod(F.col("id") * 7919, F.lit(5000))))
+    rows = spark.range(20_000).select("id", keys.alias("key"), F.col("id").alias("value"))
+    ranges = sorted_ranges(rows, "key", ["k3"], spread_by=["id"], piece_rows=1000)
+    found = [r.collect() for r in ranges]
+    assert [r.select(F.spark_partition_id()).distinct().count() for r in ranges] == [1, 1]
+    assert sorted(r.value for part in found for r in part) == list(range(20_000))
+    for part in found:
+        assert [r.key for r in part] == sorted(r.key for r in part)
+    assert max(r.key for r in found[0]) < "k3" <= min(r.key for r in found[1])
+    # The task that holds a range does not sort it.
+    assert all("Sort" not in r._jdf.queryExecution().executedPlan().toString() for r in ranges)
