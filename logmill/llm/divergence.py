@@ -15,16 +15,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from logmill.llm.storage import stored
-from logmill.llm.words import counted_words
 from logmill.session import session_conf, ship_package
 
-#: Terms are runs of ASCII letters and of anything beyond ASCII.
-SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Terms are runs of ASCII letters and of anything beyond ASCII: ``A`` to ``Z`` count as lower case, other ASCII as a space.
+_AS_TERMS = bytes(c if c > 127 else ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(256))
+#: Texts are counted together up to this size.
+SLICE_BYTES = 8 << 20
 #: Shares are whole multiples of a billionth, plus one.
 SCALE = 1_000_000_000
 #: About how many terms a block has.
@@ -32,21 +34,41 @@ BLOCK_TERMS = 4096
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each group's terms with their occurrences and documents, a few megabytes of text at a time.
+
+    Terms are counted as numbers: every occurrence is one of group, term and text, and sorting brings equal ones together.
+    """
     for batch in batches:
+        if not batch.num_rows:
+            continue
         langs, sources = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
         n_sources = len(sources.dictionary)
-        groups = langs.indices.to_numpy().astype(np.int64) * n_sources + sources.indices.to_numpy()
-        for texts, words, counts in counted_words(batch.column("text"), SEPARATORS):
-            found = pa.table({"group": groups[texts], "term": words, "n": counts}).group_by(["group", "term"], use_threads=False)
-            found = found.aggregate([("n", "sum"), ("n", "count")]).combine_chunks()
-            group = found["group"].to_numpy()
-            columns = [
-                langs.dictionary.take(pa.array(group // max(n_sources, 1))),
-                sources.dictionary.take(pa.array(group % max(n_sources, 1))),
-                *(found[c].combine_chunks() for c in ("term", "n_sum", "n_count")),
-            ]
-            columns[2] = columns[2].cast(pa.string())
-            yield from pa.table(columns, names=["lang", "source", "term", "n", "docs"]).to_batches(max_chunksize=1 << 16)
+        named, groups = np.unique(langs.indices.to_numpy().astype(np.int64) * n_sources + sources.indices.to_numpy(), return_inverse=True)
+        texts = batch.column("text").cast(pa.large_string())
+        ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        i = 0
+        while i < len(texts):
+            j = max(i + 1, int(np.searchsorted(ends, ends[i] + SLICE_BYTES, "right")) - 1)
+            seen = bytes(memoryview(texts.buffers()[2] or b"")[ends[i] : ends[j]]).translate(_AS_TERMS)
+            lists = pc.ascii_split_whitespace(pa.LargeStringArray.from_buffers(j - i, pa.py_buffer(ends[i : j + 1] - ends[i]), pa.py_buffer(seen)))
+            terms = lists.flatten().dictionary_encode()
+            n_terms, n_texts = len(terms.dictionary), j - i
+            text = np.repeat(np.arange(n_texts), np.diff(lists.offsets.to_numpy()))
+            found = np.sort((groups[i:j][text] * n_terms + terms.indices.to_numpy()) * n_texts + text)
+            in_text = np.flatnonzero(np.diff(found, prepend=-1))
+            cells = found[in_text] // n_texts
+            in_group = np.flatnonzero(np.diff(cells, prepend=-1))
+            group, term = np.divmod(cells[in_group], max(n_terms, 1))
+            columns = {
+                "lang": langs.dictionary.take(pa.array(named[group] // n_sources)),
+                "source": sources.dictionary.take(pa.array(named[group] % n_sources)),
+                "term": terms.dictionary.take(pa.array(term)).cast(pa.string()),
+                "n": np.diff(in_text[in_group], append=len(found)),
+                "docs": np.diff(in_group, append=len(in_text)),
+            }
+            counted = pa.table(columns)
+            yield from counted.filter(pc.not_equal(counted["term"], "")).to_batches(max_chunksize=1 << 16)
+            i = j
 
 
 def _share(n: Column, words: Column, terms: Column, smoothing: int) -> Column:

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from logmill.llm import divergence
 
 SCHEMA = "doc_id long, text string, lang string, source string, value long, terms string"
@@ -56,3 +58,11 @@ def test_equals_a_plain_computation(spark, monkeypatch):
 
 def test_no_documents(spark):
     assert divergence.source_divergence(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_each_term_of_a_group_is_counted_once_over_megabytes_of_text():
+    texts = ["Wort wort\x1fx \u2003 " * 100_000, "", "\n", "1wort-é" * 300_000]
+    batch = pa.record_batch({"lang": ["de"] * 4, "source": ["a"] * 4, "text": texts})
+    found = [r for b in divergence._count_terms([batch.slice(0, 0), batch]) for r in b.to_pylist()]
+    expected = {"wort": (500_000, 2), "x": (100_000, 1), "\u2003": (100_000, 1), "é": (300_000, 1)}
+    assert len(found) == 4 and {r["term"]: (r["n"], r["docs"]) for r in found} == expected
