@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmill.llm.hashing import NON_ALPHANUMERIC, hash_words, shingles
+from logmill.llm.storage import stored_from_texts
 from logmill.session import ship_package
 
 BLOCKS, BLOCK_BITS = 8, 8
@@ -198,7 +199,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, words: int = 5, si
         part = docs.mapInArrow(lambda batches, items=items: _search(items.value, similarity, batches), schema)
         found = part if found is None else found.union(part)
     rest = F.struct("similarity", -F.col("first_word"), "first_word", "n_words")
-    best = found.groupBy("doc_id", "item_id").agg(F.max(rest).alias("best"))
+    best = stored_from_texts(found, "passages").groupBy("doc_id", "item_id").agg(F.max(rest).alias("best"))
     return best.select("doc_id", "item_id", "best.similarity", "best.first_word", "best.n_words")
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from logmill.llm.components import connected_components
 from logmill.llm.hashing import hash_words, mix, shingles
-from logmill.llm.storage import stored
+from logmill.llm.storage import stored, stored_from_texts
 from logmill.operators.joins import ID_BROADCAST_LIMIT_BYTES, checked_broadcast
 from logmill.session import ship_package
 
@@ -232,14 +232,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def _described(docs: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
     """Set size, set hash and signature of every id, and the documents with one row per id."""
     schema = "doc_id long, n_shingles long, sum long, mixed_sum long, signature array<long>"
-    described = stored(docs.mapInArrow(_describe(words), schema), "signatures")
+    described = stored_from_texts(docs.mapInArrow(_describe(words), schema), "signatures")
     repeated = described.groupBy("doc_id").count().filter("count > 1").select("doc_id")
     if repeated.isEmpty():
         return described, docs
     repeated, _ = checked_broadcast(stored(repeated, "repeated-ids"), ID_BROADCAST_LIMIT_BYTES)
     once = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text"))
     described = described.join(repeated, "doc_id", "left_anti").union(once.mapInArrow(_describe(words), schema))
-    return stored(described, "signatures"), docs.join(repeated, "doc_id", "left_anti").union(once)
+    return stored_from_texts(described, "signatures"), docs.join(repeated, "doc_id", "left_anti").union(once)
 
 
 def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -253,7 +253,7 @@ def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
 
     candidates, _ = checked_broadcast(stored(sharing.select(F.col("id").alias("doc_id")).distinct(), "candidates"), ID_BROADCAST_LIMIT_BYTES)
     texts = docs.join(candidates, "doc_id", "left_semi")
-    sets = stored(texts.mapInArrow(_shingle_sets(words), "id long, n long, sketch array<long>, items array<long>"), "shingle-sets")
+    sets = stored_from_texts(texts.mapInArrow(_shingle_sets(words), "id long, n long, sketch array<long>, items array<long>"), "shingle-sets")
 
     stars = sharing.select("id", F.explode("picked").alias("picked")).filter("picked <> id").select(F.least("picked", "id").alias("a"), F.greatest("picked", "id").alias("b")).distinct()
     links = stored(_linked(stars, sets, percent), "links")

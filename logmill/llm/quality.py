@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from logmill.llm.hashing import hash_words, shingles
 from logmill.llm.labelled import sample_ids
-from logmill.llm.storage import stored
+from logmill.llm.storage import stored, stored_from_texts
 from logmill.session import ship_package
 
 #: Labelled documents of each class that the model is fitted on.
@@ -165,7 +165,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = stored(texts.mapInArrow(_describe, "doc_id long, features array<double>"), "quality-features")
+    described = stored_from_texts(texts.mapInArrow(_describe, "doc_id long, features array<double>"), "quality-features")
     sample = stored(sample_ids(labels, most_labelled), "quality-labels")
     shares = {r["label"]: r["n"] for r in labels.filter("label is not null").groupBy("label").agg(F.count("*").alias("n")).collect()}
     rows = described.join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").toPandas()
