Spelling variants (op12_spelling_variants): group words by number

Symptom: Counting the words of the texts took most of the job's time, nearly all of it in Python.
Evidence: Over 0.51 GB the job took 651 CPU seconds a GB, 470 of them in Python. In a profile of the word counting, grouping pairs of text and word string took half the time and splitting by a regular expression most of the rest.
Fix: A translation table turns everything between words into spaces, and words are numbered before they are grouped. Bytes that aren't UTF-8 now part words; a frequent word with such a byte used to end the job.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 848 -> 583 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 52 -> 24 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 5215 -> 2953 s, shuffle 4.91 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 8.33 -> 8.33 GB, longest task 108 -> 58 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 536 -> 369 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from logmill.llm.words import counted_words
 from logmill.session import ship_package
 
 #: Words are runs of ASCII letters and of U+00C0 to U+00FF, once ``A`` to ``Z`` are lower-cased.
-SEPARATORS = r"[^a-z\x{C0}-\x{FF}]+"
+SEPARATORS = bytes(set(range(0xC0)) - set(ascii_letters.encode()))
 #: Parts of the letter bits by how many bits change: fewer signatures, or fewer false candidates.
 PARTS = {1: 3, 2: 5}
 
@@ -41,10 +42,10 @@ def count_words(docs: DataFrame, least_letters: int = 6) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, words, counts in counted_words(batch.column("text"), SEPARATORS):
-                table = pa.table({"word": words, "n": counts})
-                table = table.filter(pc.greater_equal(pc.utf8_length(table["word"]), least_letters))
-                table = table.group_by("word", use_threads=False).aggregate([("n", "sum")])
-                yield from pa.table({"word": table["word"].cast(pa.string()), "n": table["n_sum"]}).to_batches(max_chunksize=1 << 16)
+                long = pc.greater_equal(pc.utf8_length(words), least_letters)
+                words = words.filter(long).dictionary_encode()
+                n = np.bincount(words.indices, counts[long], len(words.dictionary)).astype(np.int64)
+                yield from pa.table({"word": words.dictionary.cast(pa.string()), "n": n}).to_batches(max_chunksize=1 << 16)
 
     ship_package(docs.sparkSession)
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))

@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from logmill.llm import spelling
+from logmill.llm import spelling, words
 
 
 def _near(a, b):
@@ -59,3 +61,22 @@ def test_equals_a_plain_comparison(spark, texts):
 
 def test_no_documents(spark):
     assert spelling.group_spellings(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_words_are_counted_by_text_in_every_slice(texts, monkeypatch):
+    monkeypatch.setattr(words, "_SLICE_BYTES", 500)
+    found = Counter()
+    slices = list(words.counted_words(pa.array(texts), spelling.SEPARATORS))
+    for owners, found_words, counts in slices:
+        for owner, word, n in zip(owners.tolist(), found_words.to_pylist(), counts.tolist(), strict=True):
+            assert (owner, word) not in found
+            found[owner, word] = n
+    lowered = [re.sub("[A-Z]", lambda m: m[0].lower(), t or "") for t in texts]
+    assert len(slices) > 9 and found == Counter((i, w) for i, t in enumerate(lowered) for w in re.findall("[a-zÀ-ÿ]+", t))
+
+
+def test_broken_bytes_part_words(spark):
+    # Made up for the test: the byte E9 is no UTF-8.
+    text = F.concat(F.lit("thread"), F.unhex(F.lit("E9")).cast("string"), F.lit("needle"))
+    docs = spark.range(6).select(text.alias("text"))
+    assert {(r.word, r.n) for r in spelling.group_spellings(docs).collect()} == {("thread", 6), ("needle", 6)}
