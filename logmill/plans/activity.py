Activity sessions (activity_sessions_job): shuffle twice, not three times

Symptom: The job shuffled three times as much as it read.
Evidence: Over 0.05 GB of lines it wrote 159 MB of shuffle data: 58 MB to drop repeated lines, 52 MB to sum up half hours and 49 MB to put each name's half hours in order.
Fix: Records are dealt out by name and half hour once, which serves the first two steps. Times travel as whole seconds, and the number of the half hour is left out of the last shuffle.
Effect: at 1 GB of input CPU 651 -> 587 s, shuffle 1.63 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 33 -> 28 s, peak JVM execution memory of a task 503 -> 839 MB; at 6 GB of input CPU 2733 -> 2505 s, shuffle 10.05 -> 6.37 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.04 GB, longest task 56 -> 46 s, peak JVM execution memory of a task 671 -> 940 MB; with hot keys, at 1 GB of input CPU 576 -> 581 s, shuffle 1.63 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 503 -> 839 MB.

@@ -108,22 +108,26 @@ def activity_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions of each name: ``name, session_start, session_end, n_records``.
 
     A session ends where more than 30 minutes pass without an event.  Records of the same half
-    hour always share a session, so they are summed up before the shuffle; a name with a third of
-    all records is then sorted as one row for each half hour.
+    hour always share a session, so one shuffle by name and half hour serves to drop repeated lines and to
+    sum up each half hour.  A name with a third of all records is spread by time there, and then sorted as one row
+    for each half hour.
     """
     lines = activity_lines(spark, tables_dir).select("file", "line_no", "line")
     records = parse_activity_lines(lines, keep=["file", "line_no", "name", "line"])[0]
-    timed = records.select("file", "line_no", "name", event_time("line").alias("at")).filter("at is not null")
-    slot = F.floor(F.unix_seconds("at") / SESSION_GAP)
-    slots = timed.distinct().groupBy("name", slot.alias("slot")).agg(
+    # Event times are whole seconds, which take less room in a shuffle than timestamps.
+    timed = records.select("file", "line_no", "name", F.unix_seconds(event_time("line")).alias("at")).filter("at is not null")
+    timed = timed.withColumn("slot", F.floor(F.col("at") / SESSION_GAP))
+    slots = timed.repartition("name", "slot").distinct().groupBy("name", "slot").agg(
         F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("n")
     )
-    in_order = Window.partitionBy("name").orderBy("slot")
-    gap = F.unix_seconds("first") - F.unix_seconds(F.lag("last").over(in_order))
+    in_order = Window.partitionBy("name").orderBy("first")
+    gap = F.col("first") - F.lag("last").over(in_order)
     numbered = slots.withColumn("new", F.coalesce(gap > SESSION_GAP, F.lit(True)).cast("int"))
     numbered = numbered.withColumn("session", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy("name", "session").agg(
-        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("n_records")
+        F.timestamp_seconds(F.min("first")).alias("session_start"),
+        F.timestamp_seconds(F.max("last")).alias("session_end"),
+        F.sum("n").alias("n_records"),
     ).drop("session")
 
 

@@ -23,6 +23,32 @@ def test_join_sizes_and_sessions_match_their_sql(spark, scale):
     assert rows_of(seconds) == sql_rows(activity.ACTIVITY_SESSIONS_SQL, scale)
 
 
+def test_sessions_of_repeated_and_unnumbered_lines(spark, tmp_path):
+    # Lines made up for the test.
+    rows = [
+        ("f", 1, "ann in ip 2024-05-01T10:00:00Z"),
+        ("f", 1, "ann in ip 2024-05-01T10:00:00Z"),
+        ("g", 1, "ann in ip 2024-05-01T10:00:00Z"),
+        ("f", 2, "ann in ip 2024-05-01T10:30:00Z"),
+        ("f", 3, "ann in ip 2024-05-01T11:00:01Z"),
+        ("f", None, "bob in ip 1969-12-31T23:59:59Z"),
+        ("f", None, "bob in ip 1970-01-01T00:00:00Z"),
+        (None, None, "bob in ip 1970-01-01T00:00:00Z"),
+        ("f", 4, "bob in ip noon"),
+        ("f", 5, None),
+    ]
+    spark.createDataFrame(rows, "file string, line_no long, line string").write.parquet(f"{tmp_path}/activity_lines.parquet")
+    sessions = activity.activity_sessions_job(spark, str(tmp_path))
+    seconds = sessions.select("name", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "n_records")
+    ten = 1714557600
+    assert {tuple(r) for r in seconds.collect()} == {("ann", ten, ten + 1800, 3), ("ann", ten + 3601, ten + 3601, 1), ("bob", -1, 0, 3)}
+
+
+def test_sessions_take_two_shuffles(spark):
+    plan = activity.activity_sessions_job(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_unmatched_and_joined_records_are_all_records(spark):
     d = tables_dir("sf0.001")
     lost = activity.unmatched_activity_job(spark, d).agg(F.sum("n_records")).first()[0] or 0
