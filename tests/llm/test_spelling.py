@@ -75,8 +75,9 @@ def test_words_are_counted_by_text_in_every_slice(texts, monkeypatch):
     assert len(slices) > 9 and found == Counter((i, w) for i, t in enumerate(lowered) for w in re.findall("[a-zÀ-ÿ]+", t))
 
 
-def test_broken_bytes_part_words(spark):
+@pytest.mark.parametrize("repeats", [1, 6])
+def test_words_with_broken_bytes_are_left_out_whole(spark, repeats):
     # Made up for the test: the byte E9 is no UTF-8.
-    text = F.concat(F.lit("thread"), F.unhex(F.lit("E9")).cast("string"), F.lit("needle"))
-    docs = spark.range(6).select(text.alias("text"))
-    assert {(r.word, r.n) for r in spelling.group_spellings(docs).collect()} == {("thread", 6), ("needle", 6)}
+    damaged = F.concat(F.lit("Thread"), F.unhex(F.lit("E9")).cast("string"), F.lit("needle, thread"))
+    docs = spark.range(repeats).select(damaged.alias("text")).union(spark.range(9).select(F.lit("thread needle")))
+    assert {(r.word, r.n) for r in spelling.group_spellings(docs).collect()} == {("thread", 9 + repeats), ("needle", 9)}
